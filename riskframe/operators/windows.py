@@ -4,7 +4,9 @@ Global orderings (positions, ranks, ordered folds, exact ROC AUC) are not comput
 with an unpartitioned window, which would move a whole group into one task.
 :func:`prefix_sums` range-partitions the rows instead, totals each range, adds
 the totals of earlier ranges as broadcast offsets (one row per range and group,
-a bounded size), and runs the ordered window inside each range only.
+a bounded size), and runs the ordered window inside each range only. The range
+assignment is checkpointed to the shared checkpoint folder so that every later
+use of it sees the same slices.
 """
 
 from __future__ import annotations
@@ -14,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskframe.session import ensure_checkpoint_dir
+
 DEFAULT_RANGES = 64
 
 
@@ -34,18 +38,25 @@ def prefix_sums(
     strictly before it in ``order`` (which must be unique within the group).
 
     ``weights`` maps an output column to a weight column or expression. Rows are
-    range-partitioned on ``(by, order)`` into ``ranges`` slices; an explicit count
-    keeps adaptive execution from merging them, so a slice id is stable."""
+    range-partitioned on ``(by, order)`` into ``ranges`` slices (an explicit count
+    keeps adaptive execution from merging them). The slice of each row is then
+    written once with a reliable checkpoint: range bounds come from sampling, and
+    two evaluations of a shuffled input could otherwise sample different bounds
+    and disagree about slices."""
     by, order = _list(by), _list(order)
     w_cols = {name: (F.col(w) if isinstance(w, str) else w) for name, w in weights.items()}
     base = df.select("*", *[w.alias(f"__w_{n}") for n, w in w_cols.items()])
-    ranged = base.repartitionByRange(ranges, *by, *order).withColumn(
-        "__slice", F.spark_partition_id()
+    ensure_checkpoint_dir(df.sparkSession)
+    ranged = (
+        base.repartitionByRange(ranges, *by, *order)
+        .withColumn("__slice", F.spark_partition_id())
+        .checkpoint(eager=True)
     )
     totals = ranged.groupBy(*by, "__slice").agg(
         *[F.sum(f"__w_{n}").alias(f"__t_{n}") for n in w_cols]
     )
-    before = Window.partitionBy(*by).orderBy("__slice").rowsBetween(Window.unboundedPreceding, -1)
+    group = Window.partitionBy(*by) if by else Window
+    before = group.orderBy("__slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         *by,
         "__slice",
@@ -58,11 +69,14 @@ def prefix_sums(
         "*",
         *[F.coalesce(F.sum(f"__w_{n}").over(inside), F.lit(0)).alias(f"__i_{n}") for n in w_cols],
     )
-    # Offsets hold one row per (group, slice): bounded by groups x ranges.
-    joined = within.join(F.broadcast(offsets), [*by, "__slice"], "left")
+    # Offsets hold one row per (group, slice): bounded by groups x ranges. Group keys
+    # may be null, so they are matched null-safely.
+    offsets = offsets.select(*[F.col(b).alias(f"__g_{b}") for b in by], "__slice", *[f"__o_{n}" for n in w_cols])
+    cond = [within[b].eqNullSafe(offsets[f"__g_{b}"]) for b in by] + [within["__slice"] == offsets["__slice"]]
+    joined = within.join(F.broadcast(offsets), cond, "left")
     out = joined.select(
-        *df.columns,
-        *[(F.col(f"__i_{n}") + F.coalesce(F.col(f"__o_{n}"), F.lit(0))).alias(n) for n in w_cols],
+        *[within[c] for c in df.columns],
+        *[(within[f"__i_{n}"] + F.coalesce(offsets[f"__o_{n}"], F.lit(0))).alias(n) for n in w_cols],
     )
     return out
 
@@ -75,7 +89,7 @@ def global_positions(
     return out.withColumn(name, (F.col(name) + 1).cast("bigint"))
 
 
-def dense_value_ranks(
+def value_ranks(
     df: DataFrame,
     by: Sequence[str],
     value: str,
@@ -93,15 +107,19 @@ def dense_value_ranks(
     counts = present.groupBy(*by, value).agg(F.count(F.lit(1)).alias("__n"))
     below = prefix_sums(counts, by, [value], {"__below": "__n"}, ranges)
     sizes = counts.groupBy(*by).agg(F.sum("__n").alias("__size"))
-    ranked = below.join(sizes, by, "inner").select(
-        *by,
-        value,
+    sizes = sizes.select(*[F.col(b).alias(f"__g_{b}") for b in by], "__size")
+    cond = [below[b].eqNullSafe(sizes[f"__g_{b}"]) for b in by]
+    ranked = below.join(sizes, cond, "inner").select(
+        *[below[b] for b in by],
+        below[value],
         (F.col("__below") + 1).cast("bigint").alias(rank),
         F.when(F.col("__size") <= 1, F.lit(0.0))
         .otherwise(F.col("__below") / (F.col("__size") - 1))
         .alias(pct),
     )
-    return df.join(ranked, [*by, value], "left")
+    ranked = ranked.select(*[F.col(b).alias(f"__g_{b}") for b in by], F.col(value).alias("__v"), rank, pct)
+    cond = [df[b].eqNullSafe(ranked[f"__g_{b}"]) for b in by] + [df[value] == ranked["__v"]]
+    return df.join(ranked, cond, "left").select(*[df[c] for c in df.columns], ranked[rank], ranked[pct])
 
 
 def top_per_group(
@@ -139,6 +157,7 @@ def ordered_folds(
     are cut into ``k`` contiguous runs whose sizes differ by at most one, the larger
     runs first; runs get folds 0..k-1 in order."""
     pos = global_positions(df, [label], [key], "__pos", ranges)
+    # One row per label value: a broadcast bounded by the number of classes.
     sizes = df.groupBy(label).agg(F.count(F.lit(1)).alias("__n"))
     p = F.col("__pos") - 1  # 0-based position within the class
     q = F.floor(F.col("__n") / k)
