@@ -1,0 +1,5 @@
+"""Incremental feature tables over streamed view and transaction logs."""
+
+from riskframe.streaming.features import stream_trade_features, stream_view_features
+
+__all__ = ["stream_trade_features", "stream_view_features"]
