@@ -119,7 +119,7 @@ def estimator(spec: ModelSpec, rounds: int | None = None) -> GBTClassifier:
         maxBins=int(spec.max_bins),
         seed=int(spec.seed),
         lossType="logistic",
-        cacheNodeIds=True,
+        cacheNodeIds=False,
         checkpointInterval=10,
     )
 
