@@ -189,22 +189,28 @@ def drop_category_rows(df: DataFrame, col: str, values: Iterable[str]) -> DataFr
 
 
 def distinct_profiles(df: DataFrame, key=("cohort", "id")) -> DataFrame:
-    """Collapse repeated profile rows. Rows that share a key are exact copies, so one
-    row per key is the distinct table; this is one shuffle on the key."""
-    return df.dropDuplicates(list(key))
+    """Collapse repeated profile rows. Rows that share a key are exact copies, so the
+    distinct rows are one per key. Hash-partitioning on the key first makes this one
+    shuffle, lets the distinct run as a hash aggregate (string columns would force a
+    sort-based ``dropDuplicates``), and leaves the rows partitioned for the key joins."""
+    return df.repartition(*list(key)).distinct()
 
 
-def clean_profiles(raw: DataFrame, spec: FeatureSpec = FeatureSpec()) -> DataFrame:
+def clean_profiles(raw: DataFrame, spec: FeatureSpec = FeatureSpec(), key=("cohort", "id")) -> DataFrame:
     """Raw cohort profiles to typed profiles: one row per (cohort, id), the missing
-    marker as null in every text column, numeric text as double."""
+    marker as null in every text column but the key, numeric text as double."""
     from riskframe.sources.tables import PROFILE_NUMERIC_TEXT, PROFILE_TEXT_COLUMNS
 
     cols = []
     for name in raw.columns:
-        if name in PROFILE_NUMERIC_TEXT:
+        if name in key:
+            # Keys pass through untouched, so the rows stay hash-partitioned on them
+            # for the joins that follow.
+            cols.append(F.col(name))
+        elif name in PROFILE_NUMERIC_TEXT:
             cols.append(strict_number(name).alias(name))
         elif name in PROFILE_TEXT_COLUMNS:
             cols.append(marker_to_null(name, spec.missing_marker).alias(name))
         else:
             cols.append(F.col(name))
-    return distinct_profiles(raw).select(*cols)
+    return distinct_profiles(raw, key).select(*cols)

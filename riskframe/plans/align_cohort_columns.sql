@@ -10,7 +10,7 @@ WITH cft AS (
              job_year, card_cnt, card_grade_cd, credit_limit, loan_cnt, asset_score, login_days
       FROM score_profiles
     )
-    SELECT cohort, nullif(id, '\N') AS id, flag, nullif(gdr_cd, '\N') AS gdr_cd, age,
+    SELECT cohort, id, flag, nullif(gdr_cd, '\N') AS gdr_cd, age,
            nullif(mrg_situ_cd, '\N') AS mrg_situ_cd, nullif(edu_deg_cd, '\N') AS edu_deg_cd,
            nullif(acdm_deg_cd, '\N') AS acdm_deg_cd, nullif(deg_cd, '\N') AS deg_cd,
            CASE WHEN regexp_full_match(job_year, '[+-]?[0-9]+(\.[0-9]+)?') THEN CAST(job_year AS DOUBLE) END AS job_year,

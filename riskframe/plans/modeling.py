@@ -241,7 +241,9 @@ def auc_curve(df: DataFrame, trees: TreeTable, rounds: list[int] | None = None)
 def best_round(curve: dict[int, float], patience: int) -> tuple[int, bool]:
     """Earliest round with the highest AUC, scanning until ``patience`` rounds pass without
     a strict gain. Returns (best round, stopped early)."""
-    best, best_auc = None, -math.inf
+    if not curve:
+        raise ValueError("empty AUC curve")
+    best, best_auc = min(curve), -math.inf
     for r in sorted(curve):
         auc = curve[r] if curve[r] is not None else -math.inf
         if auc > best_auc:
