@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from riskframe.config import FeatureSpec
 from riskframe.functions.columns import event_ts, strict_number, text_date, text_hour
 from riskframe.operators import aggregates as agg
-from riskframe.operators import cleaning
+from riskframe.operators import cleaning, joins
 from riskframe.operators.aggregates import KEY
 from riskframe.plans.features import timed_trades, timed_views
 from riskframe.sources.tables import (
@@ -179,31 +179,24 @@ def _log_counts(spark: SparkSession, base_dir: str):
 
 
 def merge_feature_blocks(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per cohort, one row per id found in the view log, the trade log or both.
-
-    Written as a union of the two blocks and one aggregation on the key instead of
-    a full outer join: the same result, one shuffle, and no null-key handling."""
+    """Per cohort, one row per id found in the view log, the trade log or both, with
+    both row counts (null for the log the id is absent from)."""
     views, trades = _log_counts(spark, base_dir)
-    stacked = views.withColumn("txn_count", F.lit(None).cast("bigint")).unionByName(
-        trades.withColumn("view_count", F.lit(None).cast("bigint"))
-    )
-    return stacked.groupBy(*KEY).agg(
-        F.max("view_count").alias("view_count"), F.max("txn_count").alias("txn_count")
-    )
+    return joins.merge_feature_blocks([views, trades], KEY)
 
 
 def enrich_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every distinct profile with its view and transaction counts (null when absent)."""
-    prof = cohort_profiles(spark, base_dir).dropDuplicates(list(KEY)).select(*KEY, "age", "gdr_cd")
+    prof = cleaning.distinct_profiles(cohort_profiles(spark, base_dir).select(*KEY, "age", "gdr_cd"))
     views, trades = _log_counts(spark, base_dir)
-    return prof.join(views, list(KEY), "left").join(trades, list(KEY), "left")
+    return joins.enrich_entities(joins.enrich_entities(prof, views, KEY), trades, KEY)
 
 
 def attach_label(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per id of the training trade log: its row count and the profile's label."""
     counts = agg.event_counts(_train_trades(spark, base_dir).select("id"), "id", "txn_count")
-    labels = _train_profiles(spark, base_dir).select("id", "flag").dropDuplicates(["id"])
-    return counts.join(labels, "id", "left")
+    labels = _train_profiles(spark, base_dir).select("id", "flag").distinct()
+    return joins.attach_columns(counts, labels, "id", ["flag"])
 
 
 def attach_date_anchors(spark: SparkSession, base_dir: str) -> DataFrame:
