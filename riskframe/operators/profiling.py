@@ -68,7 +68,7 @@ def describe_categories(df: DataFrame, by: Sequence[str], cols: Sequence[str]) -
 
 
 def exact_quantiles(
-    df: DataFrame, by: Sequence[str], value: str, probs: Sequence[float], ranges: int = 64
+    df: DataFrame, by: Sequence[str], value: str, probs: Sequence[float], ranges: int | None = None
 ) -> DataFrame:
     """Exact quantiles by linear interpolation at position ``p * (n - 1)`` of the sorted
     non-null values, one row per group and probability (``q``, ``quantile``).
@@ -114,7 +114,7 @@ def exact_quantiles(
     )
 
 
-def describe_numeric(df: DataFrame, by: Sequence[str], cols: Sequence[str], ranges: int = 64) -> DataFrame:
+def describe_numeric(df: DataFrame, by: Sequence[str], cols: Sequence[str], ranges: int | None = None) -> DataFrame:
     """Per group and numeric column, over non-missing values: count, mean, sample
     standard deviation, min, exact quartiles and max. All-missing gives count 0."""
     by = _list(by)

@@ -19,6 +19,18 @@ from pyspark.sql import functions as F
 from riskframe.session import ensure_checkpoint_dir
 
 DEFAULT_RANGES = 64
+# Largest offsets table (groups x ranges rows) joined by broadcast.
+BROADCAST_OFFSETS = 1_000_000
+
+
+def default_ranges(spark) -> int:
+    """Range count for a global ordering: the session's shuffle parallelism, at least 64,
+    so each range holds a share of the data that shrinks as the cluster grows."""
+    try:
+        parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    except (TypeError, ValueError):
+        parts = DEFAULT_RANGES
+    return max(DEFAULT_RANGES, parts)
 
 
 def _list(x) -> list:
@@ -32,7 +44,7 @@ def prefix_sums(
     by: Sequence[str],
     order: Sequence,
     weights: dict[str, str | Column],
-    ranges: int = DEFAULT_RANGES,
+    ranges: int | None = None,
 ) -> DataFrame:
     """For each row, the sum of each weight over the rows of its ``by`` group that come
     strictly before it in ``order`` (which must be unique within the group).
@@ -44,6 +56,8 @@ def prefix_sums(
     two evaluations of a shuffled input could otherwise sample different bounds
     and disagree about slices."""
     by, order = _list(by), _list(order)
+    if ranges is None:
+        ranges = default_ranges(df.sparkSession)
     w_cols = {name: (F.col(w) if isinstance(w, str) else w) for name, w in weights.items()}
     base = df.select("*", *[w.alias(f"__w_{n}") for n, w in w_cols.items()])
     ensure_checkpoint_dir(df.sparkSession)
@@ -73,7 +87,11 @@ def prefix_sums(
     # may be null, so they are matched null-safely.
     offsets = offsets.select(*[F.col(b).alias(f"__g_{b}") for b in by], "__slice", *[f"__o_{n}" for n in w_cols])
     cond = [within[b].eqNullSafe(offsets[f"__g_{b}"]) for b in by] + [within["__slice"] == offsets["__slice"]]
-    joined = within.join(F.broadcast(offsets), cond, "left")
+    # Broadcast the offsets only after checking their size; many groups fall back to a
+    # shuffle join on the slice.
+    if totals.limit(BROADCAST_OFFSETS + 1).count() <= BROADCAST_OFFSETS:
+        offsets = F.broadcast(offsets)
+    joined = within.join(offsets, cond, "left")
     out = joined.select(
         *[within[c] for c in df.columns],
         *[(within[f"__i_{n}"] + F.coalesce(offsets[f"__o_{n}"], F.lit(0))).alias(n) for n in w_cols],
@@ -82,7 +100,7 @@ def prefix_sums(
 
 
 def global_positions(
-    df: DataFrame, by: Sequence[str], order: Sequence, name: str = "position", ranges: int = DEFAULT_RANGES
+    df: DataFrame, by: Sequence[str], order: Sequence, name: str = "position", ranges: int | None = None
 ) -> DataFrame:
     """1-based position of each row within its group in ``order`` (unique within group)."""
     out = prefix_sums(df, by, order, {name: F.lit(1)}, ranges)
@@ -95,7 +113,7 @@ def value_ranks(
     value: str,
     rank: str = "rank",
     pct: str = "pct",
-    ranges: int = DEFAULT_RANGES,
+    ranges: int | None = None,
 ) -> DataFrame:
     """SQL ``rank`` (ties share the lowest rank, gaps after ties) and ``percent_rank``
     of ``value`` within ``by``; null values get null rank and pct.
@@ -151,7 +169,7 @@ def ordered_folds(
     key: str = "id",
     k: int = 5,
     name: str = "fold",
-    ranges: int = DEFAULT_RANGES,
+    ranges: int | None = None,
 ) -> DataFrame:
     """Stratified, unshuffled folds: within each label value, rows in ascending key order
     are cut into ``k`` contiguous runs whose sizes differ by at most one, the larger

@@ -234,7 +234,8 @@ def staged_label_counts(df: DataFrame, trees: TreeTable, rounds: list[int] | Non
 
 def auc_curve(df: DataFrame, trees: TreeTable, rounds: list[int] | None = None) -> dict[int, float]:
     """Exact AUC after each round (or the given rounds): one value per round."""
-    per_round = auc_from_counts(staged_label_counts(df, trees, rounds), ["round"])
+    # One group per round: a fixed range count keeps the offsets at rounds x 64 rows.
+    per_round = auc_from_counts(staged_label_counts(df, trees, rounds), ["round"], ranges=64)
     return {r["round"]: r["auc"] for r in per_round.select("round", "auc").collect()}
 
 
