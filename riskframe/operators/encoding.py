@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.columns import escape_part, level_text
 
-# A one-hot vocabulary larger than this should be indexed (StringIndexer) instead.
+# Largest vocabulary brought to the driver for dense indicator columns; larger
+# vocabularies are encoded as sparse vectors (StringIndexer + OneHotEncoder).
 MAX_LEVELS = 10_000
 
 
@@ -37,7 +38,7 @@ def collect_levels(shared: DataFrame, order: Sequence[str], max_levels: int = MA
     Fails clearly above ``max_levels`` instead of building a huge matrix."""
     rows = shared.select("source_column", "level").limit(max_levels + 1).collect()
     if len(rows) > max_levels:
-        raise ValueError(f"vocabulary has more than {max_levels} levels; index it instead")
+        raise ValueError(f"vocabulary has more than {max_levels} levels; encode it as a sparse vector")
     rank = {c: i for i, c in enumerate(order)}
     rows = sorted(rows, key=lambda r: (rank.get(r["source_column"], len(rank)), r["source_column"], r["level"]))
     return [Level(r["source_column"], r["level"]) for r in rows]
@@ -111,8 +112,10 @@ def assemble_matrix(
     fill: dict[str, float],
     keep: Sequence[str] = ("cohort", "id", "label"),
     output: str = "features",
+    vectors: Sequence[str] = (),
 ) -> DataFrame:
-    """Numeric feature vector from named columns, nulls replaced by the fitted fills.
+    """Numeric feature vector from named columns, nulls replaced by the fitted fills,
+    followed by any ready-made vector columns (``vectors``, e.g. sparse one-hot blocks).
     Vector slot ``i`` holds ``features[i]``; the inputs are renamed to positional
     names first, so level texts with spaces or dots never reach column resolution."""
     slots = [f"__f{i}" for i in range(len(features))]
@@ -122,6 +125,25 @@ def assemble_matrix(
             F.coalesce(F.col(f"`{c}`").cast("double"), F.lit(float(fill.get(c, 0.0)))).alias(s)
             for c, s in zip(features, slots)
         ],
+        *vectors,
     )
-    assembler = VectorAssembler(inputCols=slots, outputCol=output, handleInvalid="error")
+    assembler = VectorAssembler(inputCols=slots + list(vectors), outputCol=output, handleInvalid="error")
     return assembler.transform(filled).select(*keep, output)
+
+
+def sparse_one_hot(train: DataFrame, df: DataFrame, col: str, dtype: str, output: str):
+    """Encode one high-cardinality category column as a sparse 0/1 vector.
+
+    The level index is fitted on ``train`` rows (whose values must already be limited
+    to the wanted levels); a null or unseen value gives the all-zero vector, and no
+    level is dropped. Returns the encoded DataFrame and the level list, slot order."""
+    from pyspark.ml.feature import OneHotEncoder, StringIndexer
+
+    text = f"__text_{output}"
+    index = f"__index_{output}"
+    indexer = StringIndexer(
+        inputCol=text, outputCol=index, handleInvalid="keep", stringOrderType="alphabetAsc"
+    ).fit(train.withColumn(text, level_text(col, dtype)))
+    indexed = indexer.transform(df.withColumn(text, level_text(col, dtype)))
+    encoder = OneHotEncoder(inputCols=[index], outputCols=[output], dropLast=True).fit(indexed)
+    return encoder.transform(indexed).drop(text, index), list(indexer.labels)

@@ -73,16 +73,37 @@ def feature_columns(encoded: DataFrame) -> list[str]:
     return [n for n, t in encoded.dtypes if n not in ("cohort", "id", "flag") and _is_numeric(t)]
 
 
-def build_design(features: DataFrame) -> Design:
+def build_design(features: DataFrame, max_dense_levels: int = encoding.MAX_LEVELS) -> Design:
     """Encode both cohorts on the levels they share and assemble the numeric matrix.
-    Imputation values are fitted on the training cohort only."""
+    Imputation values and level indexes are fitted on the training cohort only.
+
+    A category column whose shared vocabulary fits ``max_dense_levels`` gets one dense
+    indicator column per level; a larger one is masked to its shared levels and encoded
+    as a sparse vector, so its vocabulary never passes through the driver as columns."""
     vocab = setops.category_vocabulary(features, CATEGORY_COLUMNS)
-    levels = encoding.collect_levels(setops.shared_levels(vocab), CATEGORY_COLUMNS)
-    encoded = encode_features(features, levels)
-    names = feature_columns(encoded)
+    shared = setops.shared_levels(vocab)
+    sizes = {r["source_column"]: r["count"] for r in shared.groupBy("source_column").count().collect()}
+    sparse_cols = [c for c in CATEGORY_COLUMNS if sizes.get(c, 0) > max_dense_levels]
+    dense = shared.where(~F.col("source_column").isin(*sparse_cols)) if sparse_cols else shared
+    levels = encoding.collect_levels(dense, CATEGORY_COLUMNS, max_dense_levels * len(CATEGORY_COLUMNS))
+    types = dict(features.dtypes)
+    work = features
+    for c in sparse_cols:
+        work = setops.mask_unshared(work, c, sides=("train", "score"))
+    encoded = encode_features(work, levels)
+    names = [n for n in feature_columns(encoded) if n not in sparse_cols]
     fill = encoding.fit_imputation(encoded.where(F.col("cohort") == "train"), names)
     labelled = encoded.withColumn("label", F.col("flag").cast("double"))
-    matrix = encoding.assemble_matrix(labelled, names, fill, keep=("cohort", "id", "label"))
+    vectors = []
+    for c in sparse_cols:
+        train_rows = labelled.where(F.col("cohort") == "train")
+        labelled, labels = encoding.sparse_one_hot(train_rows, labelled, c, types[c], f"__onehot_{c}")
+        vectors.append(f"__onehot_{c}")
+        names = names + [f"{c}_{lv}" for lv in labels]
+    matrix = encoding.assemble_matrix(
+        labelled, [n for n in names if n in set(encoded.columns) - set(sparse_cols)], fill,
+        keep=("cohort", "id", "label"), vectors=vectors,
+    )
     return Design(matrix, names, levels, fill)
 
 

@@ -120,3 +120,15 @@ def test_score_default_risk_invariants(spark, sf_small):
     assert len(ids) == len(set(ids)) == len(expected)
     assert set(ids) == expected
     assert all(r["probability"] is not None and 0.0 <= r["probability"] <= 1.0 for r in scores)
+
+
+def test_sparse_encoding_of_large_vocabularies(spark, sf_small):
+    feats = customer_features(spark, sf_small)
+    dense = modeling.build_design(feats)
+    sparse = modeling.build_design(feats, max_dense_levels=3)
+    assert sorted(dense.feature_names) == sorted(sparse.feature_names)
+    a = {r["id"]: dict(zip(dense.feature_names, r["f"])) for r in
+         dense.matrix.select("id", vector_to_array("features").alias("f")).collect()}
+    b = {r["id"]: dict(zip(sparse.feature_names, r["f"])) for r in
+         sparse.matrix.select("id", vector_to_array("features").alias("f")).collect()}
+    assert a == b
