@@ -22,6 +22,8 @@ from __future__ import annotations
 import itertools
 import math
 import random
+import time
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 import numpy as np
@@ -286,24 +288,74 @@ class StoppedFit:
     curve: dict
 
 
+def round_schedule(spec: ModelSpec, first: int = 64) -> list[int]:
+    """Round counts to try: ``first`` (at least patience + 1), doubling up to ``spec.rounds``."""
+    k = min(spec.rounds, max(first, spec.patience + 1))
+    out = [k]
+    while k < spec.rounds:
+        k = min(spec.rounds, k * 2)
+        out.append(k)
+    return out
+
+
+def _cancel(sc, group: str, future) -> None:
+    """Cancel a speculative fit: keep cancelling its job group until the fit gives up
+    (a fit runs many short jobs, and only active ones can be cancelled)."""
+    while not future.done():
+        sc.cancelJobGroup(group)
+        time.sleep(0.2)
+
+
 def fit_with_early_stopping(
-    train: DataFrame, valid: DataFrame, spec: ModelSpec, first: int = 64
+    train: DataFrame, valid: DataFrame, spec: ModelSpec, first: int = 64, speculate: bool = True
 ) -> StoppedFit:
     """Fit, read the validation curve, and fit again with twice the rounds until
     ``patience`` rounds pass without gain or ``spec.rounds`` is reached. The
-    training AUC is then taken at the best round."""
+    training AUC is then taken at the best round.
+
+    MLlib cannot continue a fitted ensemble, so each step refits from scratch. With
+    ``speculate``, once the first fit has not stopped, the fit after the next one
+    already runs (in its own job group) while the current curve is read, and is
+    cancelled if the curve stops. Folds that stop at once pay nothing. The fits are
+    deterministic, so the result is the same either way; only the wall time differs."""
     spark = train.sparkSession
-    rounds = min(spec.rounds, max(first, spec.patience + 1))
-    while True:
-        model = fit(train, spec, rounds)
-        trees = tree_table(spark, model)
-        curve = auc_curve(valid, trees)
-        best, stopped = best_round(curve, spec.patience)
-        if stopped or rounds >= spec.rounds:
-            break
-        rounds = min(spec.rounds, rounds * 2)
+    sc = spark.sparkContext
+    schedule = round_schedule(spec, first)
+    groups: dict[int, str] = {}
+    futures: dict = {}
+    pool = ThreadPoolExecutor(max_workers=2)
+
+    def launch(i: int):
+        groups[i] = f"riskframe-fit-{uuid.uuid4().hex}"
+
+        def run():
+            sc.setJobGroup(groups[i], f"boosted trees, {schedule[i]} rounds", interruptOnCancel=True)
+            return fit(train, spec, schedule[i])
+
+        futures[i] = pool.submit(run)
+
+    launch(0)
+    i = 0
+    try:
+        while True:
+            model = futures[i].result()
+            trees = tree_table(spark, model)
+            curve = auc_curve(valid, trees)
+            best, stopped = best_round(curve, spec.patience)
+            if stopped or i == len(schedule) - 1:
+                break
+            i += 1
+            if i not in futures:
+                launch(i)
+            if speculate and i + 1 < len(schedule) and i + 1 not in futures:
+                launch(i + 1)
+    finally:
+        for j, fut in futures.items():
+            if j > i:
+                _cancel(sc, groups[j], fut)
+        pool.shutdown(wait=True)
     train_auc = auc_curve(train, trees, [best]).get(best)
-    return StoppedFit(model, trees, best, rounds, curve.get(best), train_auc, curve)
+    return StoppedFit(model, trees, best, schedule[i], curve.get(best), train_auc, curve)
 
 
 # ------------------------------------------------------------------ searches
