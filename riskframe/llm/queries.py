@@ -9,9 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.llm import passages
+from riskframe.llm import passages, quality
 from riskframe.llm import near_duplicates as near
 
+#: Labelled good texts that the quality filter learns from.
+TRUSTED_ROWS = 20_000
+
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
@@ -28,3 +31,19 @@ def repeated_passage_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
     cut = passages.remove_repeated_passages(table(spark, sf_dir, "documents").select("doc_id", "text"))
     words = F.btrim(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " "))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def trusted_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Texts of ``docs`` that ``labels`` marks as good, ``TRUSTED_ROWS`` of them at most, drawn
+    by a hash of the id. That bound is what makes the broadcast of their ids safe."""
+    good = table(spark, sf_dir, "labels").where("quality = 1").select(F.col("doc_id").alias("_good")).distinct()
+    good = good.orderBy(F.xxhash64("_good"), "_good").limit(TRUSTED_ROWS)
+    return docs.join(F.broadcast(good), F.col("doc_id") == F.col("_good"), "left_semi").select("text")
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Text statistics of every document, and whether it is good enough to train on."""
+    docs = table(spark, sf_dir, "documents").select("doc_id", "text")
+    judged = quality.judge_quality(docs, trusted_texts(spark, docs, sf_dir))
+    columns = "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed kept quality_score"
+    return judged.select(*columns.split())
