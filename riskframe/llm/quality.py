@@ -65,7 +65,7 @@ def _repeated_words() -> tuple[dict[str, Column], ...]:
 
     Windows are sorted by hash only in texts in which one repeats. Of the sorted starts, each
     adds as many words as separate it from the next, five at most."""
-    windows = F.transform("_hashes", lambda h, i: F.xxhash64(F.slice("_hashes", i + 1, F.lit(5))))
+    windows = F.transform("_hashes", lambda h, i: F.xxhash64(h, *(F.get("_hashes", i + k) for k in range(1, 5))))
     windows = F.slice(windows, F.lit(1), F.greatest(F.size("_hashes") - 4, F.lit(0)))
     pairs = F.transform("_windows", lambda h, i: F.struct(h.alias("h"), i.alias("i")))
     repeats = F.size(F.array_distinct("_windows")) < F.size("_windows")

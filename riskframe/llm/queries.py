@@ -11,9 +11,13 @@ from pyspark.sql import functions as F
 
 from riskframe.llm import passages, quality
 from riskframe.llm import near_duplicates as near
+from riskframe.llm.toxicity import toxicity, train_toxicity
+from riskframe.session import ensure_checkpoint_dir
 
 #: Labelled good texts that the quality filter learns from.
 TRUSTED_ROWS = 20_000
+#: Labelled texts that the toxicity model is fitted on, by label.
+TOXICITY_ROWS = {1: 4_000, 0: 8_000}
 
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -47,3 +51,17 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     judged = quality.judge_quality(docs, trusted_texts(spark, docs, sf_dir))
     columns = "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed kept quality_score"
     return judged.select(*columns.split())
+
+
+def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A toxicity score for every document. A quarter of the ids, by hash, is held out: their
+    labels are never read, so they can measure the scores."""
+    ensure_checkpoint_dir(spark)
+    docs = table(spark, sf_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    labels = table(spark, sf_dir, "labels").where(~held_out & F.col("toxic").isNotNull()).select(F.col("doc_id").alias("_of"), "toxic")
+    drawn = [labels.where(F.col("toxic") == t).orderBy(F.xxhash64("_of"), "_of").limit(n) for t, n in TOXICITY_ROWS.items()]
+    ids = drawn[0].unionByName(drawn[1])
+    model = train_toxicity(docs.join(F.broadcast(ids), F.col("doc_id") == F.col("_of")).select("text", "toxic").checkpoint())
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity(model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
