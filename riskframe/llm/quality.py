@@ -24,6 +24,8 @@ TRUSTED_LOSS = 0.002
 LEAST_WORDS = 10
 MOST_REPEATED_PERCENT = 20
 
+RESULTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "quality_score", "kept")
+
 _SPACE = r"[\x20\x09-\x0D]+"
 
 
@@ -121,4 +123,7 @@ def judge_quality(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     least = unseen.select(_score(weights).alias("s")).agg(F.percentile_approx("s", TRUSTED_LOSS, 10_000)).first()[0]
     judged = text_statistics(docs).withColumn("_buckets", _buckets()).withColumn("quality_score", _score(weights))
     passes = F.lit(True) if least is None else F.col("quality_score") >= least
-    return judged.withColumn("kept", ~F.col("base_failed") & passes).drop("_hashes", "_buckets")
+    judged = judged.withColumn("kept", ~F.col("base_failed") & passes)
+    # As generated columns, the results can be filtered without being computed again.
+    results = F.inline(F.array(F.struct(*RESULTS)))
+    return judged.select(*(c for c in docs.columns if c.lower() not in RESULTS), results)

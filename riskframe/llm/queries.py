@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from riskframe.llm import passages, quality
 from riskframe.llm import near_duplicates as near
+from riskframe.llm.packing import pack
+from riskframe.llm.personal_data import find_personal_data
 from riskframe.llm.toxicity import toxicity, train_toxicity
 from riskframe.session import ensure_checkpoint_dir
 
@@ -65,3 +67,19 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     model = train_toxicity(docs.join(F.broadcast(ids), F.col("doc_id") == F.col("_of")).select("text", "toxic").checkpoint())
     scored = docs.select("doc_id", held_out.alias("held_out"), toxicity(model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def document_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Personal data in every document: counts by kind, a digest of the spans that are found by
+    form alone, and all spans as ``kind:start:end``."""
+    found = find_personal_data(table(spark, sf_dir, "documents").select("doc_id", "text"))
+    by_form = ("email", "ip", "card", "phone")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    number = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    digest = F.sha2(listed(F.filter("spans", lambda s: s["kind"].isin(*by_form))), 256).alias("base_sha256")
+    return found.select("doc_id", *map(number, by_form), digest, listed(F.col("spans")).alias("spans"))
+
+
+def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The training sequence and place of every piece of every document."""
+    return pack(table(spark, sf_dir, "documents"))
