@@ -25,6 +25,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from riskframe.llm.words import Windows, mix, packed, signed, texts, unpacked, word_hashes
 from riskframe.session import ensure_checkpoint_dir
@@ -105,7 +106,7 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     return ranges.groupBy("doc_id").agg(F.collect_list(span).alias("ranges"))
 
 
-@F.arrow_udf("struct<text: string, n_words: long, n_removed: long>")
+@F.arrow_udf(StructType().add("text", "string").add("n_words", "long").add("n_removed", "long"))
 def _cut(text: pa.Array, ranges: pa.Array) -> pa.Array:
     kept, sizes, removed = [], [], []
     for value, spans in zip(unpacked(text), ranges):

@@ -6,15 +6,20 @@ Each function takes ``(spark, sf_dir)``, reads whole tables (``documents``, ``la
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.llm import passages, quality
 from riskframe.llm import near_duplicates as near
+from riskframe.llm.byte_bpe import decode, encode, read_ranks
 from riskframe.llm.packing import pack
 from riskframe.llm.personal_data import find_personal_data
+from riskframe.llm.sparse_suffixes import repeated_passages
 from riskframe.llm.toxicity import toxicity, train_toxicity
-from riskframe.session import ensure_checkpoint_dir
+from riskframe.llm.warc import archive
+from riskframe.session import ensure_checkpoint_dir, run_path
 
 #: Labelled good texts that the quality filter learns from.
 TRUSTED_ROWS = 20_000
@@ -83,3 +88,30 @@ def document_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The training sequence and place of every piece of every document."""
     return pack(table(spark, sf_dir, "documents"))
+
+
+def byte_bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document encoded and decoded again: its number of tokens, and digests of its ids
+    (decimal, joined by commas) and of the decoded bytes. The rank file is looked up in the
+    folder that ``TOKENIZER_DIR`` names."""
+    ranks = read_ranks(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    ids = encode(table(spark, sf_dir, "documents").select("doc_id", "text"), ranks)
+    listed = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(listed, 256).alias("ids_sha256"), F.sha2(decode("ids", ranks), 256).alias("decoded_sha256"))
+
+
+def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All pages written to web archives and listed from them: size and digest of each payload,
+    and which record holds it."""
+    path = run_path(spark, "warc")
+    path = path if "://" in path or path.startswith("file:") else f"file://{os.path.abspath(path)}"
+    archive(table(spark, sf_dir, "pages"), path)
+    records = spark.read.format("warc").option("payload", "false").load(path).where(F.col("record_type").isin("response", "revisit"))
+    page = lambda c: F.regexp_extract(c, "([0-9-]+)>$", 1).cast("long")
+    digest = F.regexp_replace("payload_digest", "^sha1:", "").alias("payload_digest")
+    return records.select(page("record_id").alias("page_id"), F.col("payload_length").alias("payload_bytes"), digest, "record_type", page("refers_to").alias("refers_to"))
+
+
+def repeated_passage_ranges(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The passages that each document shares with other places, as word ranges."""
+    return repeated_passages(table(spark, sf_dir, "documents"))

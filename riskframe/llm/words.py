@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 from xxhash import xxh3_64_intdigest
 
 _BASE = 0x9E3779B97F4A7C15
@@ -25,7 +26,7 @@ def texts(column: pa.Array) -> Iterator[bytes]:
         yield value.as_buffer().to_pybytes() if value.is_valid else b""
 
 
-@F.arrow_udf("binary")
+@F.arrow_udf(BinaryType())
 def packed(text: pa.Array) -> pa.Array:
     """Texts compressed for a shuffle, which halves what Spark's own codec leaves of them."""
     compress = zstandard.ZstdCompressor().compress
