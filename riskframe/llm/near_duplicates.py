@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.llm.components import connected_components
-from riskframe.llm.words import Windows, mix, signed, texts, word_hashes
+from riskframe.llm.words import Windows, mix, packed, signed, texts, unpacked, word_hashes
 from riskframe.session import ensure_checkpoint_dir
 
 SHINGLE = 5
@@ -111,7 +111,7 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sets = [shingles(text) for text in texts(batch.column("text"))]
+        sets = [shingles(text) for text in unpacked(batch.column("text"))]
         ends = np.cumsum([0, *map(len, sets)])
         items = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), signed(np.concatenate([np.empty(0, np.uint64), *sets])))
         yield pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), items], ["doc_id", "items"])
@@ -127,7 +127,7 @@ def _plausible() -> Column:
 def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The ``pairs(a, b)`` whose full shingle sets reach the similarity."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = docs.join(wanted, "doc_id").mapInArrow(_sets, "doc_id long, items array<long>")
+    sets = docs.withColumn("text", packed("text")).join(wanted, "doc_id").mapInArrow(_sets, "doc_id long, items array<long>")
     both = (
         pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("items").alias("items_a")), "a")
         .join(sets.select(F.col("doc_id").alias("b"), F.col("items").alias("items_b")), "b")
