@@ -41,7 +41,7 @@ class ToxicityModel:
 
     def compressors(self) -> list[zstandard.ZstdCompressor]:
         out = []
-        for content in (self.ordinary, self.ordinary + self.toxic):
+        for content in (self.ordinary, self.ordinary + self.toxic + self.ordinary[-16:]):
             table = zstandard.ZstdCompressionDict(content or b" ", dict_type=zstandard.DICT_TYPE_RAWCONTENT)
             table.precompute_compress(level=LEVEL)
             out.append(zstandard.ZstdCompressor(dict_data=table, write_content_size=False, write_dict_id=False))
@@ -82,6 +82,7 @@ def _typical_words(labelled: DataFrame) -> bytes:
     top = F.slice(F.sort_array(F.collect_list(F.struct("t", "word")), asc=False), 1, WORDS_PER_STEM)
     found = rows.where("t > 0").withColumn("stem", F.substring("word", 1, STEM)).join(F.broadcast(stems), "stem")
     found = found.groupBy("stem", "st").agg(top.alias("words")).orderBy("st", "stem").collect()
+    # The compressor doesn't index the very end of a dictionary, so ordinary text follows there.
     return " ".join(["", *(w.word for r in found for w in r.words), ""]).encode()
 
 
