@@ -7,11 +7,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Event times are text "yyyy-MM-dd HH:mm:ss" without a zone.
-TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-HOUR_PATTERN = r"^[0-9]{2}$"
+TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]\z"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+HOUR_PATTERN = r"^[0-9]{2}\z"
 # A decimal number written as text: optional sign, digits, optional fraction.
-NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 MISSING_MARKER = "\\N"
 

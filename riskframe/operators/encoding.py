@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.columns import escape_part, level_text
@@ -44,24 +44,32 @@ def collect_levels(shared: DataFrame, order: Sequence[str], max_levels: int = MA
     return [Level(r["source_column"], r["level"]) for r in rows]
 
 
-def one_hot_wide(df: DataFrame, levels: Sequence[Level], drop_source: bool = True) -> DataFrame:
-    """Add one 0/1 column per level (``<column>_<level>``); a null or unlisted value gives
-    0 for every level of its column. No level is dropped."""
+def slot_names(levels: Sequence[Level]) -> list[str]:
+    """Indicator column names: numbered, as level texts may differ only in case or hold dots."""
+    return [f"{lv.source_column}_level_{i}" for i, lv in enumerate(levels)]
+
+
+def _indicators(df: DataFrame, levels: Sequence[Level]) -> list[Column]:
     types = dict(df.dtypes)
-    sources = {lv.source_column for lv in levels}
-    indicators = [
-        F.coalesce((level_text(lv.source_column, types[lv.source_column]) == F.lit(lv.level)).cast("int"), F.lit(0)).alias(lv.feature)
+    return [
+        F.coalesce((level_text(lv.source_column, types[lv.source_column]) == F.lit(lv.level)).cast("int"), F.lit(0))
         for lv in levels
     ]
+
+
+def one_hot_wide(df: DataFrame, levels: Sequence[Level], drop_source: bool = True) -> DataFrame:
+    """Add one 0/1 column per level, named by ``slot_names``; a null or unlisted value gives
+    0 for every level of its column. No level is dropped."""
+    sources = {lv.source_column for lv in levels}
+    indicators = [c.alias(name) for c, name in zip(_indicators(df, levels), slot_names(levels))]
     keep = [c for c in df.columns if not (drop_source and c in sources)]
     return df.select(*keep, *indicators)
 
 
 def one_hot_long(df: DataFrame, levels: Sequence[Level], key: Sequence[str] = ("cohort", "id")) -> DataFrame:
     """One row per key and level: ``feature`` and its 0/1 ``indicator``."""
-    wide = one_hot_wide(df.select(*key, *{lv.source_column for lv in levels}), levels)
-    structs = [F.struct(F.lit(lv.feature).alias("feature"), F.col(f"`{lv.feature}`").alias("indicator")) for lv in levels]
-    return wide.select(*key, F.inline(F.array(*structs)))
+    structs = [F.struct(F.lit(lv.feature).alias("feature"), c.alias("indicator")) for lv, c in zip(levels, _indicators(df, levels))]
+    return df.select(*key, F.inline(F.array(*structs)))
 
 
 def cross_categories(df: DataFrame, pairs: dict[str, tuple[str, str]], sep: str = "|") -> DataFrame:

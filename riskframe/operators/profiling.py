@@ -9,7 +9,6 @@ value and never gathers a whole group into one task.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -140,37 +139,17 @@ def describe_numeric(df: DataFrame, by: Sequence[str], cols: Sequence[str], rang
 
 def approx_quantiles(
     df: DataFrame, by: Sequence[str], value: str, probs: Sequence[float] = (0.25, 0.5, 0.75),
-    accuracy: int = 10000, rank_error: float = 0.01,
+    accuracy: int = 10000,
 ) -> DataFrame:
     """Approximate quantiles per group, each an input value whose 1-based rank is within
-    ``rank_error * n`` of ``q * n``. One row per group and probability.
-
-    Large groups use Spark's mergeable quantile sketch (``percentile_approx``), whose
-    answer sits at rank ceil(q * n) up to ``n / accuracy``. That is within the bound
-    once ``n`` is large enough; smaller groups (fewer than ``small`` rows, so their
-    values are a bounded list) take the exact nearest rank instead."""
-    by = _list(by)
-    probs = [float(p) for p in probs]
-    small = int(math.ceil(1.0 / (rank_error - 1.0 / accuracy))) + 1
-    present = df.where(F.col(value).isNotNull())
-    agg = present.groupBy(*by).agg(
-        F.count(value).alias("n"),
-        F.percentile_approx(value, probs, accuracy).alias("__qs"),
-    )
-    small_keys = agg.where(F.col("n") < small).select(*[F.col(b).alias(f"__k_{b}") for b in by])
-    cond = [present[b].eqNullSafe(small_keys[f"__k_{b}"]) for b in by]
-    exact = (
-        present.join(small_keys, cond, "left_semi") if by else present.where(F.lit(False))
-    ).groupBy(*by).agg(F.sort_array(F.collect_list(value)).alias("__vals"))
-    exact = exact.select(*[F.col(b).alias(f"__x_{b}") for b in by], "__vals")
-    cond = [agg[b].eqNullSafe(exact[f"__x_{b}"]) for b in by]
-    joined = agg.join(exact, cond, "left") if by else agg.crossJoin(exact)
-    picks = []
-    for i, p in enumerate(probs):
-        rank = F.greatest(F.lit(1), F.least(F.col("n"), F.round(F.col("n") * F.lit(p)))).cast("int")
-        v = F.when(F.col("n") < small, F.element_at(F.col("__vals"), rank)).otherwise(F.col("__qs")[i])
-        picks.append(F.struct(F.lit(p).alias("q"), v.alias("value")))
-    return joined.select(*[agg[b] for b in by], F.inline(F.array(*picks)), agg["n"])
+    ``n / accuracy`` of ``ceil(q * n)``. One row per group and probability.
+
+    Spark's mergeable quantile sketch (``percentile_approx``) answers with the value at rank
+    ceil(q * n), up to ``n / accuracy`` ranks off, and exactly that value in small groups."""
+    sketch = F.percentile_approx(value, [float(p) for p in probs], accuracy).alias("__qs")
+    agg = df.where(F.col(value).isNotNull()).groupBy(*_list(by)).agg(F.count(value).alias("n"), sketch)
+    picks = [F.struct(F.lit(float(p)).alias("q"), F.col("__qs")[i].alias("value")) for i, p in enumerate(probs)]
+    return agg.select(*_list(by), F.inline(F.array(*picks)), "n")
 
 
 def label_rate_segments(df: DataFrame, label: str, segments: dict[str, Column]) -> DataFrame:

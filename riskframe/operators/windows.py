@@ -137,7 +137,12 @@ def value_ranks(
     )
     ranked = ranked.select(*[F.col(b).alias(f"__g_{b}") for b in by], F.col(value).alias("__v"), rank, pct)
     cond = [df[b].eqNullSafe(ranked[f"__g_{b}"]) for b in by] + [df[value] == ranked["__v"]]
-    return df.join(ranked, cond, "left").select(*[df[c] for c in df.columns], ranked[rank], ranked[pct])
+    # Rows without a value have no rank; joining them would gather all of them under one key.
+    missing = df.where(F.col(value).isNull()).select(
+        "*", F.lit(None).cast("bigint").alias(rank), F.lit(None).cast("double").alias(pct)
+    )
+    found = df.where(F.col(value).isNotNull()).join(ranked, cond)
+    return found.select(*[df[c] for c in df.columns], ranked[rank], ranked[pct]).unionByName(missing)
 
 
 def top_per_group(

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskframe.config import ModelSpec
+from riskframe.config import CATEGORY_COLUMNS, ModelSpec
 from riskframe.plans import modeling
 from riskframe.plans.feature_queries import customer_features
 from riskframe.session import run_path
@@ -26,10 +26,11 @@ def _design(spark: SparkSession, base_dir: str) -> modeling.Design:
 
 def encode_feature_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Both cohorts' feature tables encoded: numeric columns as double and one 0/1 column
-    per category level shared by both cohorts; missing numbers stay null."""
+    per category level shared by both cohorts, numbered in level order; missing numbers stay
+    null."""
     feats = customer_features(spark, base_dir)
     design = modeling.build_design(feats)
-    return modeling.encode_features(feats, design.levels)
+    return modeling.encode_features(feats, design.levels).drop(*CATEGORY_COLUMNS)
 
 
 def assemble_matrix(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -93,8 +93,10 @@ def build_design(features: DataFrame, max_dense_levels: int = encoding.MAX_LEVEL
     for c in sparse_cols:
         work = setops.mask_unshared(work, c, sides=("train", "score"))
     encoded = encode_features(work, levels)
-    names = [n for n in feature_columns(encoded) if n not in sparse_cols]
-    fill = encoding.fit_imputation(encoded.where(F.col("cohort") == "train"), names)
+    columns = [n for n in feature_columns(encoded) if n not in CATEGORY_COLUMNS]
+    texts = dict(zip(encoding.slot_names(levels), (lv.feature for lv in levels)))
+    names = [texts.get(n, n) for n in columns]
+    fill = encoding.fit_imputation(encoded.where(F.col("cohort") == "train"), columns)
     labelled = encoded.withColumn("label", F.col("flag").cast("double"))
     vectors = []
     for c in sparse_cols:
@@ -103,8 +105,7 @@ def build_design(features: DataFrame, max_dense_levels: int = encoding.MAX_LEVEL
         vectors.append(f"__onehot_{c}")
         names = names + [f"{c}_{lv}" for lv in labels]
     matrix = encoding.assemble_matrix(
-        labelled, [n for n in names if n in set(encoded.columns) - set(sparse_cols)], fill,
-        keep=("cohort", "id", "label"), vectors=vectors,
+        labelled, columns, fill, keep=("cohort", "id", "label"), vectors=vectors,
     )
     return Design(matrix, names, levels, fill)
 
@@ -116,7 +117,8 @@ def training_matrix(design: Design, k: int = 5) -> DataFrame:
     folded = windows.ordered_folds(train, "label", "id", k)
     n = folded.count()
     parts = max(2, math.ceil(n / ROWS_PER_PARTITION))
-    out = folded.repartition(parts, "id").persist(StorageLevel.MEMORY_AND_DISK)
+    # Sorted, because MLlib's sampling depends on the order of rows within a partition.
+    out = folded.repartition(parts, "id").sortWithinPartitions("id").persist(StorageLevel.MEMORY_AND_DISK)
     out.count()
     return out
 

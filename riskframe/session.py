@@ -38,7 +38,8 @@ def local_session(cores: int | str = "*", app: str = "riskframe", **conf) -> Spa
 
 def shared_dir(spark: SparkSession) -> str:
     """The folder for tables this library writes: ``spark.checkpoint.dir`` if the session
-    names one, else the SparkContext's checkpoint folder, else the warehouse folder."""
+    names one, else the SparkContext's checkpoint folder. Local sessions may do without and
+    use the warehouse folder; on a cluster that is an error, as the folder may not be shared."""
     conf_dir = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not conf_dir:
         try:
@@ -48,6 +49,8 @@ def shared_dir(spark: SparkSession) -> str:
     if not conf_dir:
         conf_dir = spark.sparkContext.getCheckpointDir()
     if not conf_dir:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         conf_dir = spark.conf.get("spark.sql.warehouse.dir")
     if conf_dir.startswith("file:"):
         conf_dir = conf_dir[len("file:"):]

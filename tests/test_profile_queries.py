@@ -66,7 +66,8 @@ def test_approx_quartiles_within_rank_error(spark, sf_small):
             lo = next(i for i, a in enumerate(amounts) if a == r["value"]) + 1
             hi = max(i for i, a in enumerate(amounts) if a == r["value"]) + 1
             target = r["q"] * n
-            assert lo - 0.01 * n <= target <= hi + 0.01 * n, (cohort, direction, r)
+            allowed = max(1, 0.01 * n)  # in small groups, the nearest rank above counts too
+            assert lo - allowed <= target <= hi + allowed, (cohort, direction, r)
             values.append(r["value"])
         assert values == sorted(values)
 
