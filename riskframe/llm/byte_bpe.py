@@ -31,7 +31,7 @@ SAMPLE_TEXTS = 20_000
 COMMON_WORDS = 300_000
 
 # White space as Unicode defines it; both modules' own classes hold a few characters more.
-_SPACE = "\t-\r \x85\xa0  -     　"
+_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _ENDINGS = "'s|'t|'re|'ve|'m|'ll|'d"
 
 

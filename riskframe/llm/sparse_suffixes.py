@@ -4,7 +4,8 @@ Only suffixes that start at content-selected positions are kept: the minimisers
 neighbouring positions, which equal passages select alike. They are sorted by their next 35
 words, neighbours in that order are compared, and equal starts are extended to the left and
 right, word by word, up to where the next kept suffix takes over. Every repeat of 50 or more
-words is found, and none of under 35 words is reported.
+words is found, and none of under 35 words is reported. Where neighbours part earlier than a
+more distant copy would, the end of a passage can come out up to 15 words short.
 
 Words are sorted as one byte each, and a 64-bit hash confirms the 35 words. Extensions compare
 bytes alone, so one in 256 goes a word too far. Ties are broken by
