@@ -28,9 +28,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from riskframe.llm.components import connected_components
-from riskframe.llm.words import Windows, mix, packed, signed, texts, unpacked, word_hashes
+from riskframe.llm.words import Windows, mix, packed, texts, unpacked, word_hashes
 from riskframe.session import ensure_checkpoint_dir
 
 SHINGLE = 5
@@ -109,12 +110,17 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sets = [shingles(text) for text in unpacked(batch.column("text"))]
-        ends = np.cumsum([0, *map(len, sets)])
-        items = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), signed(np.concatenate([np.empty(0, np.uint64), *sets])))
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), items], ["doc_id", "items"])
+@F.arrow_udf(BooleanType())
+def _similar(a: pa.Array, b: pa.Array) -> pa.Array:
+    """Whether two ``packed`` texts reach the similarity on their full shingle sets."""
+    out, last, items_b = [], None, None
+    for text_a, packed_b, text_b in zip(unpacked(a), texts(b), unpacked(b)):
+        if packed_b != last:  # rows that share a pivot follow each other
+            last, items_b = packed_b, shingles(text_b)
+        items_a = shingles(text_a)
+        common = len(np.intersect1d(items_a, items_b, assume_unique=True))
+        out.append(100 * common >= SIMILARITY_PERCENT * (len(items_a) + len(items_b) - common))
+    return pa.array(out, pa.bool_())
 
 
 def _plausible() -> Column:
@@ -125,19 +131,16 @@ def _plausible() -> Column:
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The ``pairs(a, b)`` whose full shingle sets reach the similarity."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = docs.withColumn("text", packed("text")).join(wanted, "doc_id").mapInArrow(_sets, "doc_id long, items array<long>")
-    both = (
-        pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("items").alias("items_a")), "a")
-        .join(sets.select(F.col("doc_id").alias("b"), F.col("items").alias("items_b")), "b")
-        .select("a", "b", (F.size("items_a") + F.size("items_b")).alias("total"), F.size(F.array_intersect("items_a", "items_b")).alias("common"))
-    )
-    return both.where(100 * F.col("common") >= SIMILARITY_PERCENT * (F.col("total") - F.col("common"))).select("a", "b")
+    """The ``pairs(a, b)`` whose full shingle sets reach the similarity. Texts are moved
+    compressed, which takes a fraction of the room of their shingles."""
+    moved = docs.select("doc_id", packed("text").alias("text"))
+    both = pairs.join(moved.withColumnsRenamed({"doc_id": "a", "text": "text_a"}), "a").join(moved.withColumnsRenamed({"doc_id": "b", "text": "text_b"}), "b")
+    return both.where(_similar("text_a", "text_b")).select("a", "b")
 
 
-def _links(sets: DataFrame, docs: DataFrame) -> DataFrame:
-    """Confirmed links ``(a, b)`` that connect every component of the similarity graph.
+def _classes(sets: DataFrame, docs: DataFrame) -> DataFrame:
+    """``(vertex, component)`` for the components of the similarity graph, as
+    ``connected_components`` gives them.
 
     ``sets`` has one row for each distinct shingle set, ``docs`` the texts."""
     facts = ["doc_id", "n_shingles", "bits0", "bits1"]
@@ -145,18 +148,18 @@ def _links(sets: DataFrame, docs: DataFrame) -> DataFrame:
     shared = banded.groupBy("bucket").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("size")).where("size > 1")
     members = banded.join(shared, "bucket").checkpoint()
     first = members.where("doc_id <> pivot").select(F.col("doc_id").alias("a"), F.col("pivot").alias("b")).distinct()
+    # One pivot for each document, the smallest, joins most of a class; the turns below try the rest.
     first = (
         first.join(sets.select(*facts).alias("x"), F.col("a") == F.col("x.doc_id"))
         .join(sets.select(*facts).alias("y"), F.col("b") == F.col("y.doc_id"))
         .where(_plausible())
-        .select("a", "b")
-        .checkpoint()
+        .groupBy("a")
+        .agg(F.min("b").alias("b"))
     )
-    links = _confirmed(first, docs).checkpoint()
-    members = members.join(sets.select(*facts), "doc_id")
+    parts = connected_components(_confirmed(first, docs))
+    members = members.drop("pivot").join(sets.select(*facts), "doc_id")
     for turn in range(1, PIVOT_ROUNDS + 1):
-        parts = connected_components(links).withColumnRenamed("vertex", "doc_id")
-        placed = members.join(parts, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+        placed = members.join(parts.withColumnRenamed("vertex", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
         drawn = F.xxhash64("doc_id", F.lit(turn))
         still = (
             placed.groupBy("bucket")
@@ -169,20 +172,20 @@ def _links(sets: DataFrame, docs: DataFrame) -> DataFrame:
         anyone = (F.col("x.size") <= SMALL_BUCKET) | F.lit(turn == PIVOT_ROUNDS)
         x = members.withColumn("leads", F.xxhash64("doc_id", F.lit(turn)) == F.col("drawn")).alias("x")
         once = F.when(anyone, F.col("x.doc_id") < F.col("y.doc_id")).otherwise(F.col("x.leads"))
-        untried = (F.col("x.doc_id") != F.col("x.pivot")) & (F.col("y.doc_id") != F.col("x.pivot"))
         across = F.col("x.component") != F.col("y.component")
         pairs = (
-            x.join(members.alias("y"), (F.col("x.bucket") == F.col("y.bucket")) & across & once & untried & _plausible())
+            x.join(members.alias("y"), (F.col("x.bucket") == F.col("y.bucket")) & across & once & _plausible())
             .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
             .distinct()
             .checkpoint()
         )
         if not pairs.isEmpty():
-            links = links.unionByName(_confirmed(pairs, docs)).checkpoint()
+            stars = parts.select(F.col("component").alias("a"), F.col("vertex").alias("b"))
+            parts = connected_components(stars.unionByName(_confirmed(pairs, docs)))
         members = members.where(F.col("size") > SMALL_BUCKET).drop("component", "drawn")
         if members.isEmpty():
             break
-    return links
+    return parts
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -203,7 +206,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .select("set_key", "s.*")
         .checkpoint()
     )
-    parts = connected_components(_links(sets, docs)).withColumnRenamed("vertex", "doc_id")
+    parts = _classes(sets, docs).withColumnRenamed("vertex", "doc_id")
     classes = sets.select("set_key", "doc_id").join(parts, "doc_id", "left").select("set_key", F.coalesce("component", "doc_id").alias("component"))
     # Rows without shingles or id join under a key of their own, so that they spread.
     key = F.when(F.col("doc_id").isNotNull(), F.col("set_key"))
