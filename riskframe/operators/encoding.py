@@ -1,75 +1,56 @@
 """Encoding of the customer feature table for the model: one-hot indicators over
 shared levels, category crosses, min-max scaling and the numeric matrix.
 
-Fitted state (the level list, scaling statistics, imputation values) is small and
-bounded: a few numbers per column. It is computed by distributed aggregates and
-then held on the driver, like the fit step of an MLlib estimator; applying it is
-a narrow projection, so encoding a cohort of any size adds no shuffle.
+Fitted state (the shared levels, scaling statistics, imputation values) is computed by
+distributed aggregates and then held on the driver, like the fit step of an MLlib estimator;
+applying it is a narrow projection, so encoding a cohort of any size adds no shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.columns import escape_part, level_text
+from riskframe.operators.setops import level_columns
 
-# Largest vocabulary brought to the driver for dense indicator columns; larger
-# vocabularies are encoded as sparse vectors (StringIndexer + OneHotEncoder).
-MAX_LEVELS = 10_000
 
+def one_hot_long(df: DataFrame, shared: DataFrame, cols: Sequence[str], key: Sequence[str] = ("cohort", "id")) -> DataFrame:
+    """One row per key and level of ``shared(source_column, level, feature)``: ``feature`` and
+    its 0/1 ``indicator``. A null or unlisted value gives 0 for every level of its column."""
+    values = df.select(*key, F.inline(F.array(*level_columns(df, cols))).alias("source_column", "value"))
+    return values.join(shared, "source_column").select(*key, "feature", F.coalesce(F.col("value") == F.col("level"), F.lit(False)).cast("int").alias("indicator"))
 
-@dataclass(frozen=True)
-class Level:
-    source_column: str
-    level: str
 
-    @property
-    def feature(self) -> str:
-        return f"{self.source_column}_{self.level}"
+def collect_levels(shared: DataFrame, cols: Sequence[str]) -> dict[str, list[str]]:
+    """The sorted shared levels of each column that has any, as a ``StringIndexer`` keeps them."""
+    found = shared.groupBy("source_column").agg(F.sort_array(F.collect_set("level")).alias("levels")).collect()
+    levels = {r.source_column: r.levels for r in found}
+    return {c: levels[c] for c in cols if c in levels}
 
 
-def collect_levels(shared: DataFrame, order: Sequence[str], max_levels: int = MAX_LEVELS) -> list[Level]:
-    """Bring the shared vocabulary to the driver, in column order then level order.
-    Fails clearly above ``max_levels`` instead of building a huge matrix."""
-    rows = shared.select("source_column", "level").limit(max_levels + 1).collect()
-    if len(rows) > max_levels:
-        raise ValueError(f"vocabulary has more than {max_levels} levels; encode it as a sparse vector")
-    rank = {c: i for i, c in enumerate(order)}
-    rows = sorted(rows, key=lambda r: (rank.get(r["source_column"], len(rank)), r["source_column"], r["level"]))
-    return [Level(r["source_column"], r["level"]) for r in rows]
-
-
-def slot_names(levels: Sequence[Level]) -> list[str]:
-    """Indicator column names: numbered, as level texts may differ only in case or hold dots."""
-    return [f"{lv.source_column}_level_{i}" for i, lv in enumerate(levels)]
-
-
-def _indicators(df: DataFrame, levels: Sequence[Level]) -> list[Column]:
+def number_levels(df: DataFrame, levels: dict[str, list[str]]) -> DataFrame:
+    """Adds ``<column>_level`` for each column of ``levels``: the position of its value there,
+    or the number of levels for a null or unlisted value."""
     types = dict(df.dtypes)
-    return [
-        F.coalesce((level_text(lv.source_column, types[lv.source_column]) == F.lit(lv.level)).cast("int"), F.lit(0))
-        for lv in levels
-    ]
-
+    for c, found in levels.items():
+        indexer = StringIndexerModel.from_labels(found, "__text", f"{c}_level", handleInvalid="keep")
+        df = indexer.transform(df.withColumn("__text", level_text(c, types[c]))).drop("__text")
+    return df
 
-def one_hot_wide(df: DataFrame, levels: Sequence[Level], drop_source: bool = True) -> DataFrame:
-    """Add one 0/1 column per level, named by ``slot_names``; a null or unlisted value gives
-    0 for every level of its column. No level is dropped."""
-    sources = {lv.source_column for lv in levels}
-    indicators = [c.alias(name) for c, name in zip(_indicators(df, levels), slot_names(levels))]
-    keep = [c for c in df.columns if not (drop_source and c in sources)]
-    return df.select(*keep, *indicators)
 
-
-def one_hot_long(df: DataFrame, levels: Sequence[Level], key: Sequence[str] = ("cohort", "id")) -> DataFrame:
-    """One row per key and level: ``feature`` and its 0/1 ``indicator``."""
-    structs = [F.struct(F.lit(lv.feature).alias("feature"), c.alias("indicator")) for lv, c in zip(levels, _indicators(df, levels))]
-    return df.select(*key, F.inline(F.array(*structs)))
+def one_hot_vectors(df: DataFrame, levels: dict[str, list[str]]) -> tuple[DataFrame, list[str]]:
+    """Adds one sparse 0/1 vector for each column of ``levels``, and names the new columns.
+    A null or unlisted value gives the zero vector. No level is dropped."""
+    if not levels:
+        return df, []
+    numbers, vectors = [f"{c}_level" for c in levels], [f"{c}_vector" for c in levels]
+    numbered = number_levels(df, levels)
+    encoder = OneHotEncoder(inputCols=numbers, outputCols=vectors, dropLast=True).fit(numbered)
+    return encoder.transform(numbered).drop(*numbers), vectors
 
 
 def cross_categories(df: DataFrame, pairs: dict[str, tuple[str, str]], sep: str = "|") -> DataFrame:
@@ -137,21 +118,3 @@ def assemble_matrix(
     )
     assembler = VectorAssembler(inputCols=slots + list(vectors), outputCol=output, handleInvalid="error")
     return assembler.transform(filled).select(*keep, output)
-
-
-def sparse_one_hot(train: DataFrame, df: DataFrame, col: str, dtype: str, output: str):
-    """Encode one high-cardinality category column as a sparse 0/1 vector.
-
-    The level index is fitted on ``train`` rows (whose values must already be limited
-    to the wanted levels); a null or unseen value gives the all-zero vector, and no
-    level is dropped. Returns the encoded DataFrame and the level list, slot order."""
-    from pyspark.ml.feature import OneHotEncoder, StringIndexer
-
-    text = f"__text_{output}"
-    index = f"__index_{output}"
-    indexer = StringIndexer(
-        inputCol=text, outputCol=index, handleInvalid="keep", stringOrderType="alphabetAsc"
-    ).fit(train.withColumn(text, level_text(col, dtype)))
-    indexed = indexer.transform(df.withColumn(text, level_text(col, dtype)))
-    encoder = OneHotEncoder(inputCols=[index], outputCols=[output], dropLast=True).fit(indexed)
-    return encoder.transform(indexed).drop(text, index), list(indexer.labels)

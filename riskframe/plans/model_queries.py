@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskframe.config import CATEGORY_COLUMNS, ModelSpec
+from riskframe.operators import encoding
 from riskframe.plans import modeling
 from riskframe.plans.feature_queries import customer_features
-from riskframe.session import run_path
+from riskframe.session import run_path, written
 from riskframe.sources.files import read_scores, write_scores
 
 SPEC = ModelSpec()
@@ -25,12 +26,18 @@ def _design(spark: SparkSession, base_dir: str) -> modeling.Design:
 
 
 def encode_feature_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Both cohorts' feature tables encoded: numeric columns as double and one 0/1 column
-    per category level shared by both cohorts, numbered in level order; missing numbers stay
-    null."""
-    feats = customer_features(spark, base_dir)
-    design = modeling.build_design(feats)
-    return modeling.encode_features(feats, design.levels).drop(*CATEGORY_COLUMNS)
+    """Both cohorts' feature tables encoded: numeric columns as double, where missing numbers
+    stay null, and ``indicators``, the numbers of the 0/1 indicators that are 1. Indicators are
+    numbered from 0 over the category levels that both cohorts share, by column and level."""
+    feats = written(customer_features(spark, base_dir), "features")
+    levels = modeling.shared_level_lists(feats)
+    ones, before = [], 0
+    for c, found in levels.items():
+        ones.append(F.when(F.col(f"{c}_level") < len(found), F.col(f"{c}_level").cast("int") + before))
+        before += len(found)
+    numbers = [F.col(c).cast("double").alias(c) for c in modeling.numeric_columns(feats)]
+    indicators = F.array_compact(F.array(*ones)).cast("array<int>").alias("indicators")
+    return encoding.number_levels(feats, levels).select("cohort", "id", "flag", *numbers, indicators)
 
 
 def assemble_matrix(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -38,7 +38,7 @@ from riskframe.config import CATEGORY_COLUMNS, ModelSpec
 from riskframe.operators import encoding, setops, windows
 from riskframe.operators.metrics import auc_from_counts
 from riskframe.plans import tree_kernel
-from riskframe.session import ensure_checkpoint_dir, run_path
+from riskframe.session import ensure_checkpoint_dir, run_path, written
 
 NUMERIC_TYPES = ("int", "bigint", "double", "float", "smallint", "tinyint")
 ROWS_PER_PARTITION = 200_000
@@ -50,7 +50,7 @@ class Design:
 
     matrix: DataFrame
     feature_names: list[str]
-    levels: list
+    levels: dict[str, list[str]]
     fill: dict
 
 
@@ -58,55 +58,30 @@ def _is_numeric(dtype: str) -> bool:
     return dtype in NUMERIC_TYPES or dtype.startswith("decimal")
 
 
-def encode_features(features: DataFrame, levels) -> DataFrame:
-    """One-hot the category columns over ``levels``; numeric columns cast to double."""
-    wide = encoding.one_hot_wide(features, levels)
-    cols = []
-    for name, dtype in wide.dtypes:
-        if name in ("cohort", "id", "flag") or not _is_numeric(dtype):
-            cols.append(F.col(f"`{name}`"))
-        else:
-            cols.append(F.col(f"`{name}`").cast("double").alias(name))
-    return wide.select(*cols)
+def numeric_columns(features: DataFrame) -> list[str]:
+    """Model inputs that are numbers, not categories: all but the key, cohort and label."""
+    return [n for n, t in features.dtypes if n not in ("cohort", "id", "flag", *CATEGORY_COLUMNS) and _is_numeric(t)]
 
 
-def feature_columns(encoded: DataFrame) -> list[str]:
-    """Model inputs: every numeric column except the key, cohort and label."""
-    return [n for n, t in encoded.dtypes if n not in ("cohort", "id", "flag") and _is_numeric(t)]
-
-
-def build_design(features: DataFrame, max_dense_levels: int = encoding.MAX_LEVELS) -> Design:
-    """Encode both cohorts on the levels they share and assemble the numeric matrix.
-    Imputation values and level indexes are fitted on the training cohort only.
-
-    A category column whose shared vocabulary fits ``max_dense_levels`` gets one dense
-    indicator column per level; a larger one is masked to its shared levels and encoded
-    as a sparse vector, so its vocabulary never passes through the driver as columns."""
+def shared_level_lists(features: DataFrame) -> dict[str, list[str]]:
+    """The levels of each category column that both cohorts have."""
     vocab = setops.category_vocabulary(features, CATEGORY_COLUMNS)
-    shared = setops.shared_levels(vocab)
-    sizes = {r["source_column"]: r["count"] for r in shared.groupBy("source_column").count().collect()}
-    sparse_cols = [c for c in CATEGORY_COLUMNS if sizes.get(c, 0) > max_dense_levels]
-    dense = shared.where(~F.col("source_column").isin(*sparse_cols)) if sparse_cols else shared
-    levels = encoding.collect_levels(dense, CATEGORY_COLUMNS, max_dense_levels * len(CATEGORY_COLUMNS))
-    types = dict(features.dtypes)
-    work = features
-    for c in sparse_cols:
-        work = setops.mask_unshared(work, c, sides=("train", "score"))
-    encoded = encode_features(work, levels)
-    columns = [n for n in feature_columns(encoded) if n not in CATEGORY_COLUMNS]
-    texts = dict(zip(encoding.slot_names(levels), (lv.feature for lv in levels)))
-    names = [texts.get(n, n) for n in columns]
-    fill = encoding.fit_imputation(encoded.where(F.col("cohort") == "train"), columns)
-    labelled = encoded.withColumn("label", F.col("flag").cast("double"))
-    vectors = []
-    for c in sparse_cols:
-        train_rows = labelled.where(F.col("cohort") == "train")
-        labelled, labels = encoding.sparse_one_hot(train_rows, labelled, c, types[c], f"__onehot_{c}")
-        vectors.append(f"__onehot_{c}")
-        names = names + [f"{c}_{lv}" for lv in labels]
-    matrix = encoding.assemble_matrix(
-        labelled, columns, fill, keep=("cohort", "id", "label"), vectors=vectors,
-    )
+    return encoding.collect_levels(setops.shared_levels(vocab), CATEGORY_COLUMNS)
+
+
+def build_design(features: DataFrame) -> Design:
+    """Encode both cohorts on the levels they share and assemble the numeric matrix: numeric
+    columns first, then a sparse 0/1 block for each category column, whatever its size.
+
+    The feature table is written once; every later step reads that copy. Imputation values
+    are fitted on the training cohort only."""
+    features = written(features, "features")
+    levels = shared_level_lists(features)
+    columns = numeric_columns(features)
+    fill = encoding.fit_imputation(features.where(F.col("cohort") == "train"), columns)
+    labelled, vectors = encoding.one_hot_vectors(features.withColumn("label", F.col("flag").cast("double")), levels)
+    matrix = encoding.assemble_matrix(labelled, columns, fill, keep=("cohort", "id", "label"), vectors=vectors)
+    names = columns + [f"{c}_{level}" for c, found in levels.items() for level in found]
     return Design(matrix, names, levels, fill)
 
 

@@ -12,6 +12,7 @@ from riskframe.operators.aggregates import KEY
 from riskframe.operators.cleaning import clean_profiles, plausible
 from riskframe.plans.feature_queries import customer_features
 from riskframe.plans.features import CUSTOMER_FEATURE_COLUMNS
+from riskframe.session import written
 from riskframe.sources.tables import (
     PROFILE_COLUMNS,
     PROFILE_TEXT_COLUMNS,
@@ -241,6 +242,6 @@ def mask_unshared_categories(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def one_hot_encode(spark: SparkSession, base_dir: str) -> DataFrame:
     """0/1 indicators of the ten categorical features over the levels both cohorts share."""
-    feats = customer_features(spark, base_dir)
-    levels = encoding.collect_levels(setops.shared_levels(setops.category_vocabulary(feats, CATEGORY_COLUMNS)), CATEGORY_COLUMNS)
-    return encoding.one_hot_long(feats, levels)
+    feats = written(customer_features(spark, base_dir), "features")
+    shared = setops.shared_levels(setops.category_vocabulary(feats, CATEGORY_COLUMNS))
+    return encoding.one_hot_long(feats, shared, CATEGORY_COLUMNS)

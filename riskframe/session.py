@@ -12,7 +12,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int | str = "*", app: str = "riskframe", **conf) -> SparkSession:
@@ -73,3 +73,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def run_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique output folder under the shared folder for one run of a job."""
     return os.path.join(shared_dir(spark), "riskframe", name, uuid.uuid4().hex)
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once under the shared folder and read back, so that later steps don't
+    compute it again."""
+    path = run_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -19,12 +19,22 @@ def test_unreadable_times_are_null(spark):
 
 
 def test_levels_that_differ_only_in_case_or_hold_dots(spark):
-    df = spark.createDataFrame([("train", i, v) for i, v in enumerate(["PAY", "pay", "PAY ", "a.b", None])], "cohort string, id int, page string")
-    levels = [encoding.Level("page", v) for v in ("PAY", "pay", "PAY ", "a.b")]
-    wide = encoding.one_hot_wide(df, levels).orderBy("id").select(*encoding.slot_names(levels)).collect()
-    assert [tuple(r) for r in wide] == [(1, 0, 0, 0), (0, 1, 0, 0), (0, 0, 1, 0), (0, 0, 0, 1), (0, 0, 0, 0)]
-    long = encoding.one_hot_long(df, levels)
-    assert long.count() == 20 and long.where(F.col("indicator") == 1).count() == 4
+    df = spark.createDataFrame([("train", i, v) for i, v in enumerate(["PAY", "pay", "PAY ", "a.b", None, "new"])], "cohort string, id int, page string")
+    levels = {"page": ["PAY", "PAY ", "a.b", "pay"]}
+    encoded, vectors = encoding.one_hot_vectors(df, levels)
+    assert [r[0].toArray().nonzero()[0].tolist() for r in encoded.orderBy("id").select(*vectors).collect()] == [[0], [3], [1], [2], [], []]
+    shared = spark.createDataFrame([("page", v, f"page_{v}") for v in levels["page"]], "source_column string, level string, feature string")
+    assert encoding.collect_levels(shared, ["none", "page"]) == levels
+    long = encoding.one_hot_long(df, shared, ["page"])
+    assert long.count() == 24 and {(r.id, r.feature) for r in long.where("indicator = 1").collect()} == {(0, "page_PAY"), (1, "page_pay"), (2, "page_PAY "), (3, "page_a.b")}
+
+
+def test_more_than_ten_thousand_levels(spark):
+    df = spark.range(12_000).select(F.col("id"), F.concat(F.lit("v"), "id").alias("page"))
+    levels = {"page": sorted(f"v{i}" for i in range(12_000))}
+    encoded, (vector,) = encoding.one_hot_vectors(df, levels)
+    sizes = {(r[0].size, r[0].numNonzeros()) for r in encoded.select(vector).collect()}
+    assert sizes == {(12_000, 1)}
 
 
 def test_ids_keep_outer_spaces_in_the_score_file(spark, tmp_path):

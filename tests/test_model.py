@@ -18,6 +18,7 @@ from riskframe.config import ModelSpec
 from riskframe.operators.metrics import gini, roc_auc
 from riskframe.plans import model_queries as mq
 from riskframe.plans import modeling
+from riskframe.plans import profile_queries as pq
 from riskframe.plans.feature_queries import customer_features
 
 SMALL = replace(ModelSpec(), rounds=8, max_depth=3)
@@ -122,13 +123,15 @@ def test_score_default_risk_invariants(spark, sf_small):
     assert all(r["probability"] is not None and 0.0 <= r["probability"] <= 1.0 for r in scores)
 
 
-def test_sparse_encoding_of_large_vocabularies(spark, sf_small):
-    feats = customer_features(spark, sf_small)
-    dense = modeling.build_design(feats)
-    sparse = modeling.build_design(feats, max_dense_levels=3)
-    assert sorted(dense.feature_names) == sorted(sparse.feature_names)
-    a = {r["id"]: dict(zip(dense.feature_names, r["f"])) for r in
-         dense.matrix.select("id", vector_to_array("features").alias("f")).collect()}
-    b = {r["id"]: dict(zip(sparse.feature_names, r["f"])) for r in
-         sparse.matrix.select("id", vector_to_array("features").alias("f")).collect()}
-    assert a == b
+def test_matrix_holds_the_indicators_and_reads_no_log(spark, sf_small, design):
+    slots = {name: i for i, name in enumerate(design.feature_names)}
+    expected = {}
+    for r in pq.one_hot_encode(spark, sf_small).where("indicator = 1").collect():
+        expected.setdefault((r.cohort, r.id), set()).add(slots[r.feature])
+    first = len(slots) - sum(map(len, design.levels.values()))
+    rows = design.matrix.select("cohort", "id", vector_to_array("features").alias("f")).collect()
+    got = {(r.cohort, r.id): {i for i, x in enumerate(r.f) if i >= first and x} for r in rows}
+    assert {k: v for k, v in got.items() if v} == expected
+    encoded = mq.encode_feature_matrix(spark, sf_small)
+    assert {(r.cohort, r.id): {first + i for i in r.indicators} for r in encoded.collect()} == got
+    assert not any("trades" in f or "views" in f for df in (design.matrix, encoded) for f in df.inputFiles())
