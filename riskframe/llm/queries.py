@@ -18,7 +18,7 @@ from riskframe.llm.packing import pack
 from riskframe.llm.personal_data import find_personal_data
 from riskframe.llm.sparse_suffixes import repeated_passages
 from riskframe.llm.toxicity import toxicity, train_toxicity
-from riskframe.llm.warc import archive
+from riskframe.llm.warc import archive, labelled_digest
 from riskframe.session import ensure_checkpoint_dir, run_path
 
 #: Labelled good texts that the quality filter learns from.
@@ -106,10 +106,18 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     path = run_path(spark, "warc")
     path = path if "://" in path or path.startswith("file:") else f"file://{os.path.abspath(path)}"
     archive(table(spark, sf_dir, "pages"), path)
-    records = spark.read.format("warc").option("payload", "false").load(path).where(F.col("record_type").isin("response", "revisit"))
+    return pages_in(spark, path)
+
+
+def pages_in(spark: SparkSession, path: str) -> DataFrame:
+    """The pages in a folder of archives. Size and digest are those of the content that is read
+    back; a revisit has none, so its header tells them."""
+    records = spark.read.format("warc").load(path).where(F.col("record_type").isin("response", "revisit"))
+    held = F.col("record_type") == "response"
     page = lambda c: F.regexp_extract(c, "([0-9-]+)>$", 1).cast("long")
-    digest = F.regexp_replace("payload_digest", "^sha1:", "").alias("payload_digest")
-    return records.select(page("record_id").alias("page_id"), F.col("payload_length").alias("payload_bytes"), digest, "record_type", page("refers_to").alias("refers_to"))
+    size = F.when(held, F.octet_length("payload").cast("long")).otherwise(F.col("payload_length"))
+    found = F.when(held, labelled_digest(F.sha1("payload"))).otherwise(F.col("payload_digest"))
+    return records.select(page("record_id").alias("page_id"), size.alias("payload_bytes"), F.regexp_replace(found, "^sha1:", "").alias("payload_digest"), "record_type", page("refers_to").alias("refers_to"))
 
 
 def repeated_passage_ranges(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, DataSourceReader, EqualTo, In, InputPartition, WriterCommitMessage
 
@@ -172,24 +172,29 @@ def register(spark: SparkSession) -> None:
     spark.dataSource.register(WarcSource)
 
 
+def labelled_digest(sha1: Column) -> Column:
+    """A hexadecimal SHA-1 as archives state it: labelled and in base 32."""
+    return F.udf(lambda x: "sha1:" + base64.b32encode(bytes.fromhex(x)).decode(), useArrow=True)(sha1)
+
+
 def archive(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z") -> None:
     """Writes one record for each row of ``pages(page_id, url, html)`` to the folder ``path``.
 
     Of pages with equal payloads, the one with the largest id holds the payload; the others
-    are revisits that refer to it. A null payload is empty, a null url leaves its field out."""
+    are revisits that refer to it. A null payload is empty, a null url leaves its field out. A
+    page without an id always holds its payload."""
     register(pages.sparkSession)
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
     pages = pages.withColumn("digest", F.sha1("payload"))
     holders = pages.groupBy("digest").agg(F.max("page_id").alias("holder"))
-    revisit = F.col("page_id") != F.col("holder")
+    revisit = F.coalesce(F.col("page_id") != F.col("holder"), F.lit(False))
     name = lambda c: F.concat(F.lit("<urn:page:"), F.col(c).cast("string"), F.lit(">"))
-    base32 = F.udf(lambda x: "sha1:" + base64.b32encode(bytes.fromhex(x)).decode(), useArrow=True)
     records = pages.join(holders, "digest").select(
         name("page_id").alias("record_id"),
         F.when(revisit, "revisit").otherwise("response").alias("record_type"),
         F.col("url").alias("target_uri"),
         F.lit(date).alias("date"),
-        base32("digest").alias("payload_digest"),
+        labelled_digest(F.col("digest")).alias("payload_digest"),
         F.when(revisit, name("holder")).alias("refers_to"),
         F.octet_length("payload").cast("long").alias("payload_length"),
         F.when(~revisit, F.col("payload")).alias("payload"),

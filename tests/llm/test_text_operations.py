@@ -5,6 +5,8 @@ addresses, numbers and tokens."""
 
 from __future__ import annotations
 
+import base64
+import hashlib
 import os
 import random
 from collections import Counter
@@ -18,6 +20,7 @@ from riskframe.llm.near_duplicates import near_duplicates
 from riskframe.llm.passages import remove_repeated_passages
 from riskframe.llm.personal_data import find_personal_data, redact
 from riskframe.llm.quality import judge_quality, text_statistics
+from riskframe.llm.queries import pages_in
 from riskframe.llm.sparse_suffixes import repeated_passages
 from riskframe.llm.toxicity import toxicity, train_toxicity
 
@@ -178,6 +181,24 @@ def test_archives_round_trip(spark, tmp_path):
     assert spark.read.format("warc").load(path).where("record_type = 'revisit'").count() == 1
 
 
+def test_pages_without_an_id_keep_their_content(spark, tmp_path):
+    path = f"file://{tmp_path}/archive"
+    pages = [(None, "u", "<p>only here</p>"), (None, "v", "<p>twice</p>"), (7, "w", "<p>twice</p>")]
+    warc.archive(spark.createDataFrame(pages, "page_id long, url string, html string"), path)
+    out = {r.target_uri: bytes(r.payload).decode() for r in spark.read.format("warc").load(path).collect()}
+    assert out == {u: html for _, u, html in pages}
+
+
+def test_listed_pages_are_measured_by_their_content(spark, tmp_path):
+    # The header's length and digest are deliberately wrong, made up for this test.
+    warc.register(spark)
+    path = f"file://{tmp_path}/archive"
+    row = ("<urn:page:1>", "response", "u", "1970-01-01T00:00:00Z", "sha1:WRONG", None, 99, b"abc")
+    spark.createDataFrame([row], warc.SCHEMA).write.format("warc").mode("append").save(path)
+    listed = pages_in(spark, path).first()
+    assert listed.payload_bytes == 3 and listed.payload_digest == base64.b32encode(hashlib.sha1(b"abc").digest()).decode()
+
+
 def test_byte_bpe_equals_the_plain_tokenizer(spark, docs, nothing):
     ranks = byte_bpe.read_ranks(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
     plain = tiktoken.Encoding("plain", pat_str=byte_bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
