@@ -93,7 +93,7 @@ _GRID_SCHEMA = (
 )
 
 
-def grid_search(spark: SparkSession, base_dir: str, eta=(0.03,), max_depth=(6,), subsample=(0.8,),
+def grid_search(spark: SparkSession, base_dir: str, eta=(0.03,), max_depth=(6,), subsample=(1.0,),
                 colsample_bytree=(0.5,), spec: ModelSpec = SPEC) -> DataFrame:
     """Cross-validated AUC for every combination of the four parameter lists."""
     matrix = modeling.training_matrix(_design(spark, base_dir), spec.folds)

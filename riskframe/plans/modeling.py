@@ -88,7 +88,10 @@ def build_design(features: DataFrame) -> Design:
 def training_matrix(design: Design, k: int = 5) -> DataFrame:
     """Training rows with ordered stratified folds, repartitioned to a size-based count
     and persisted: every fit of a search reads this one materialised copy."""
-    train = design.matrix.where(F.col("cohort") == "train").select("id", "label", "features")
+    # Without the columns' metadata, 0/1 indicators are split at a threshold like other numbers;
+    # with it, MLlib would split them by category, which the staged scoring doesn't know.
+    features = F.col("features").alias("features", metadata={})
+    train = design.matrix.where(F.col("cohort") == "train").select("id", "label", features)
     folded = windows.ordered_folds(train, "label", "id", k)
     n = folded.count()
     parts = max(2, math.ceil(n / ROWS_PER_PARTITION))

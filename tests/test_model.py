@@ -135,3 +135,23 @@ def test_matrix_holds_the_indicators_and_reads_no_log(spark, sf_small, design):
     encoded = mq.encode_feature_matrix(spark, sf_small)
     assert {(r.cohort, r.id): {first + i for i in r.indicators} for r in encoded.collect()} == got
     assert not any("trades" in f or "views" in f for df in (design.matrix, encoded) for f in df.inputFiles())
+
+
+@pytest.fixture
+def instant_folds(monkeypatch):
+    """Cross-validation that fits nothing: made-up AUCs that depend on the parameters alone."""
+    tried = []
+
+    def folds(matrix, spec):
+        tried.append(spec)
+        auc = 0.7 - abs(spec.eta - 0.05)
+        return [{"train_auc": 0.9, "valid_auc": auc, "best_round": 10}] * spec.folds
+
+    monkeypatch.setattr(modeling, "cross_validate", folds)
+    return tried
+
+
+def test_grid_search_fits_all_rows_by_default(spark, sf_tiny, instant_folds):
+    row = mq.grid_search(spark, sf_tiny).collect()
+    assert [(r.eta, r.max_depth, r.subsample, r.colsample_bytree) for r in row] == [(0.03, 6, 1.0, 0.5)]
+    assert [s.subsample for s in instant_folds] == [1.0]
