@@ -117,7 +117,7 @@ def best_trial(spark: SparkSession, base_dir: str, spec: ModelSpec = SPEC) -> Da
     )
 
 
-def bayesian_search(spark: SparkSession, base_dir: str, n_init: int = 3, n_iter: int = 2,
+def bayesian_search(spark: SparkSession, base_dir: str, n_init: int = 5, n_iter: int = 25,
                     spec: ModelSpec = SPEC) -> DataFrame:
     """Sequential tuning of learning rate, depth, gamma and row and column fractions,
     maximising cross-validated Gini; one row per trial in evaluation order."""

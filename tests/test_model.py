@@ -155,3 +155,10 @@ def test_grid_search_fits_all_rows_by_default(spark, sf_tiny, instant_folds):
     row = mq.grid_search(spark, sf_tiny).collect()
     assert [(r.eta, r.max_depth, r.subsample, r.colsample_bytree) for r in row] == [(0.03, 6, 1.0, 0.5)]
     assert [s.subsample for s in instant_folds] == [1.0]
+
+
+def test_bayesian_search_runs_all_trials(spark, sf_tiny, instant_folds):
+    trials = mq.bayesian_search(spark, sf_tiny).collect()
+    assert [t.trial for t in trials] == list(range(1, 31)) and len(instant_folds) == 30
+    assert len({t.eta for t in trials}) == 30
+    assert all(0.01 <= t.eta <= 0.1 and 2 <= t.max_depth <= 8 and 0.5 <= t.subsample <= 1 for t in trials)
