@@ -23,11 +23,13 @@ LEVEL = 3
 ORDINARY_BYTES = 16_384
 #: Windows of ordinary text, drawn by hash, that train the ordinary dictionary.
 ORDINARY_WINDOWS = 20_000
-#: Words are grouped by their first letters. A group is typical of toxic texts if its share of
-#: them is at least so many times its share of ordinary texts, and at least this large.
+#: A word is typical of toxic texts by its own counts, or by those of all words that share its
+#: first letters, which covers inflected forms. Its share of toxic texts must be so many times
+#: its share of ordinary texts, and the log-likelihood ratio must rule out chance.
 STEM = 4
 TYPICAL_RATIO = 6
-TYPICAL_SHARE = 0.01
+TYPICAL_EVIDENCE = 30
+TYPICAL_WORDS = 1_000
 #: Bounds on the groups and on the words of each group in the toxic dictionary.
 TYPICAL_STEMS = 500
 WORDS_PER_STEM = 2
@@ -67,23 +69,34 @@ def _features(model: ToxicityModel):
 
 
 def _typical_words(labelled: DataFrame) -> bytes:
-    """Words of the stems that toxic texts prefer, the commonest last (nearest to the text)."""
-    words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))
-    rows = labelled.select("toxic", F.explode(words).alias("word")).where(F.length("word") >= STEM)
-    rows = rows.groupBy("word").agg(F.sum("toxic").alias("t"), F.count("*").alias("n"))
+    """Words that toxic texts prefer, the commonest last (nearest to the text)."""
     sizes = labelled.agg(F.sum("toxic").alias("t"), F.count("*").alias("n")).first()
     if not sizes.t:
         return b""
-    stems = labelled.select("toxic", F.explode(F.array_distinct(F.transform(words, lambda w: F.substring(w, 1, STEM)))).alias("stem"))
-    stems = stems.where(F.length("stem") == STEM).groupBy("stem").agg(F.sum("toxic").alias("st"), (F.count("*") - F.sum("toxic")).alias("so"))
-    share = F.col("st") / sizes.t
-    stems = stems.where((F.col("st") >= 3) & (share >= TYPICAL_SHARE) & (share > TYPICAL_RATIO * (F.col("so") + 1) / (sizes.n - sizes.t + 1)))
-    stems = stems.orderBy(F.desc("st"), "stem").limit(TYPICAL_STEMS)
+    part = sizes.t / sizes.n
+
+    def typical(t: Column, n: Column) -> Column:
+        other = n - t
+        rest = F.when(other > 0, other * F.log(other / (n * (1 - part)))).otherwise(0.0)
+        often = t / sizes.t > TYPICAL_RATIO * (other + 1) / (sizes.n - sizes.t + 1)
+        return (t > 0) & often & (2 * (t * F.log(t / (n * part)) + rest) >= TYPICAL_EVIDENCE)
+
+    def counted(items: Column, name: str) -> DataFrame:
+        rows = labelled.select("toxic", F.explode(F.array_distinct(items)).alias(name))
+        return rows.groupBy(name).agg(F.sum("toxic").alias("t"), F.count("*").alias("n"))
+
+    words = F.filter(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    by_word = counted(words, "word").where("t > 0")
+    own = by_word.where(typical(F.col("t"), F.col("n"))).orderBy(F.desc("t"), "word").limit(TYPICAL_WORDS)
+    long = F.filter(words, lambda w: F.length(w) >= STEM)
+    stems = counted(F.transform(long, lambda w: F.substring(w, 1, STEM)), "stem").where(typical(F.col("t"), F.col("n")))
+    stems = stems.orderBy(F.desc("t"), "stem").limit(TYPICAL_STEMS).select("stem")
     top = F.slice(F.sort_array(F.collect_list(F.struct("t", "word")), asc=False), 1, WORDS_PER_STEM)
-    found = rows.where("t > 0").withColumn("stem", F.substring("word", 1, STEM)).join(F.broadcast(stems), "stem")
-    found = found.groupBy("stem", "st").agg(top.alias("words")).orderBy("st", "stem").collect()
+    related = by_word.where(F.length("word") >= STEM).withColumn("stem", F.substring("word", 1, STEM)).join(F.broadcast(stems), "stem")
+    related = related.groupBy("stem").agg(top.alias("words")).select(F.inline("words"))
+    found = own.select("t", "word").union(related).distinct().orderBy("t", "word").collect()
     # The compressor doesn't index the very end of a dictionary, so ordinary text follows there.
-    return " ".join(["", *(w.word for r in found for w in r.words), ""]).encode()
+    return " ".join(["", *(r.word for r in found), ""]).encode()
 
 
 def _ordinary_words(labelled: DataFrame) -> bytes:

@@ -162,6 +162,13 @@ def test_toxicity_separates_held_out_texts(spark):
     assert empty[0].s == empty[1].s and 0 <= empty[0].s <= 1
 
 
+def test_typical_words_are_judged_by_themselves(spark):
+    # Made-up texts: one typical word shares its first letters with a common one, one is short.
+    data = [(" ".join([*invented(i, 5), "worth"] + ["worthless", "git"] * (i % 4 == 0)), int(i % 4 == 0)) for i in range(200)]
+    words = train_toxicity(spark.createDataFrame(data, "text string, toxic int")).toxic.decode().split()
+    assert {"worthless", "git"} <= set(words) and "worth" not in words
+
+
 def test_fingerprints_survive_shifts(docs):
     text = " ".join(invented(1, 400)).encode()
     same = fingerprints.likeness(fingerprints.sketch(text), fingerprints.sketch(b"shifted by this " + text))
