@@ -1,9 +1,10 @@
 """Spans of personal data in texts, and their redaction.
 
 E-mail addresses, IP addresses, card numbers and international phone numbers are found by
-their form alone. Access secrets have no fixed form, so three labelers vote on every long
-mixed string: one on its shape (regex), one on well-known key prefixes (gazetteer), one on
-the words before it (context). Expectation-maximisation estimates how reliable each labeler
+their form alone. Access secrets have no fixed form. Candidates are long mixed strings, and
+strings of any length that have a well-known key prefix or follow a word like "password". Three
+labelers vote on each: one on its shape (regex), one on key prefixes (gazetteer), one on the
+words before it (context). Expectation-maximisation estimates how reliable each labeler
 is from how they agree, without labelled data. The resulting probabilities train a naive
 Bayes classifier of the strings' own features, which makes the final decision, so a secret
 without a telling context can still be found.
@@ -19,17 +20,27 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_KEYWORD = r"(?i:token|secret|password|passwd|api.?key|access.?key|credential|bearer)"
+_PREFIX = r"(?:AKIA|ASIA|ghp_|gho_|github_pat_|glpat-|sk-|pk_live|sk_live|xox[abp]-|eyJ|AIza)"
+_SECRETS = (
+    r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*+[0-9])(?=[0-9_+/-]*+[A-Za-z])[A-Za-z0-9_+/-]{16,}+",
+    rf"(?<![A-Za-z0-9_+/-]){_PREFIX}[A-Za-z0-9_+/.-]*[A-Za-z0-9_+/-]",
+    rf"(?<=[\s\"'=:])(?<={_KEYWORD}[\s\"'=:]{{1,6}})[^\s\"'=:<>(),;][^\s\"'<>(),;]*(?<![.:])",
+)
 #: In output order. ``\\G`` lets an address start right after the one before it.
 PATTERNS = {
     "email": r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
-    "secret": r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*+[0-9])(?=[0-9_+/-]*+[A-Za-z])[A-Za-z0-9_+/-]{16,}+",
+    "secret": "|".join(_SECRETS),
 }
-_CONTEXT = r"(?i)(token|secret|password|passwd|api.?key|access.?key|credential|bearer)[^A-Za-z0-9]*$"
-_GAZETTEER = r"^(AKIA|ASIA|ghp_|gho_|github_pat_|glpat-|sk-|pk_live|sk_live|xox[abp]-|eyJ|AIza)"
+_CONTEXT = rf"{_KEYWORD}[^A-Za-z0-9]*$"
+_ASSIGNED = rf"{_KEYWORD}[\"']?\s*[=:]+\s*[\"']?$"
+_GAZETTEER = f"^{_PREFIX}"
 _SHAPE = r"^([0-9a-f]{32,}|[0-9A-F]{32,}|(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9].*[0-9])[A-Za-z0-9_+/-]{24,})$"
+#: No labeler votes for a larger share of the strings that are no secrets.
+FALSE_VOTES = 0.02
 _SPANS = "array<struct<kind: string, start: int, end: int, value: string, before: string>>"
 
 
@@ -51,16 +62,19 @@ def _placed(kind: str) -> Column:
     def add(state: Column, x: Column) -> Column:
         start = state["at"] + F.length(x["gap"])
         end = start + F.length(x["m"])
-        span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), x["m"].alias("value"), F.right(x["gap"], F.lit(24)).alias("before"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
+        before = F.right(F.concat(state["tail"], x["gap"]), F.lit(24))
+        span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), x["m"].alias("value"), before.alias("before"))
+        return F.struct(end.alias("at"), F.right(x["m"], F.lit(24)).alias("tail"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
-    empty = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans"))
+    empty = F.struct(F.lit(0).alias("at"), F.lit("").alias("tail"), F.array().cast(_SPANS).alias("spans"))
     found = F.aggregate(steps, empty, add, lambda state: F.filter(state["spans"], lambda s: _passes(kind, s["value"])))
     return F.when(F.size(f"_{kind}") > 0, found).otherwise(F.array().cast(_SPANS))
 
 
 def _votes(s: Column) -> list[Column]:
-    return [s["value"].rlike(_SHAPE), s["value"].rlike(_GAZETTEER), s["before"].rlike(_CONTEXT)]
+    # "token economy" is no sign of a secret; "token = economy" and "token x7" are.
+    context = s["before"].rlike(_ASSIGNED) | (s["before"].rlike(_CONTEXT) & s["value"].rlike("[0-9]"))
+    return [s["value"].rlike(_SHAPE), s["value"].rlike(_GAZETTEER), context]
 
 
 def _traits(s: Column) -> list[Column]:
@@ -80,7 +94,7 @@ def _traits(s: Column) -> list[Column]:
 def _reliabilities(counts: dict[tuple[bool, ...], int]) -> dict[tuple[bool, ...], float]:
     """Probability that a candidate is a secret, by its votes, from expectation-maximisation."""
     n = sum(counts.values())
-    prior, hit, miss = 0.5, [0.7] * 3, [0.1] * 3
+    prior, hit, miss = 0.5, [0.7] * 3, [FALSE_VOTES] * 3
 
     def chance(votes: tuple[bool, ...]) -> float:
         yes = prior * math.prod(h if v else 1 - h for v, h in zip(votes, hit))
@@ -92,7 +106,7 @@ def _reliabilities(counts: dict[tuple[bool, ...], int]) -> dict[tuple[bool, ...]
         yes = sum(soft[v] * c for v, c in counts.items())
         # Pseudo-counts keep a labeler from being trusted, or written off, without evidence.
         hit = [(7 + sum(soft[v] * c for v, c in counts.items() if v[i])) / (10 + yes) for i in range(3)]
-        miss = [(1 + sum((1 - soft[v]) * c for v, c in counts.items() if v[i])) / (10 + n - yes) for i in range(3)]
+        miss = [min(FALSE_VOTES, (1 + sum((1 - soft[v]) * c for v, c in counts.items() if v[i])) / (10 + n - yes)) for i in range(3)]
         prior = (1 + yes) / (2 + n)
     return {v: chance(v) for v in counts}
 

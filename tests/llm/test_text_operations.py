@@ -133,6 +133,14 @@ def test_personal_data(docs, nothing, spark):
     assert redact(nothing).count() == 0
 
 
+def test_short_secrets_are_found_by_their_context(spark):
+    # The passwords and the key are made up for this test.
+    texts = ["so password = hunter2 it is", 'and "password": "letmein" too', "a token economy grows", "the secret garden", "use ghp_a1b2 now"] * 5
+    clean = by_id(redact(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert clean[0].text == "so password = [SECRET] it is" and clean[1].text == 'and "password": "[SECRET]" too'
+    assert [clean[i].text for i in (2, 3)] == texts[2:4] and clean[4].text == "use [SECRET] now"
+
+
 def test_packing(docs, nothing):
     out = packing.pack(docs, capacities=(64, 512, 4096)).collect()
     total = sum(len((t or "").encode()) for _, t, *_ in rows())
