@@ -22,10 +22,19 @@ from pyspark.sql import functions as F
 CAPACITIES = (2_048, 8_192, 32_768)
 #: Cost of a sequence besides its length, in tokens.
 SEQUENCE_COST = 64
+#: Length at which attention costs as much as all that grows in proportion to the length.
+ATTENTION_LENGTH = 65_536
 #: Pieces in a shard, on average.
 SHARD_ROWS = 20_000
 
 
+def _cost_per_token(capacity: int, piece: int, left: int) -> float:
+    """Cost of a new sequence per token it will hold: as many pieces of this size as fit, if so
+    many tokens are left."""
+    held = min(capacity // piece * piece, piece + left)
+    return (capacity * (1 + capacity / ATTENTION_LENGTH) + SEQUENCE_COST) / held
+
+
 def best_fit(lengths: np.ndarray, capacities: Sequence[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sequence, place in it and sequence length for pieces that are sorted longest first."""
     left = int(lengths.sum())
@@ -41,7 +50,7 @@ def best_fit(lengths: np.ndarray, capacities: Sequence[int]) -> tuple[np.ndarray
         else:
             sequence = len(used)
             used.append(0)
-            limits.append(min((c for c in capacities if c >= n), key=lambda c: ((c + SEQUENCE_COST) / (n + min(c - n, left) or 1), c)))
+            limits.append(min((c for c in capacities if c >= n), key=lambda c: (_cost_per_token(c, n, left), c)))
         chosen[i], place[i] = sequence, used[sequence]
         used[sequence] += n
         if limits[sequence] > used[sequence]:

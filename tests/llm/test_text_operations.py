@@ -11,6 +11,7 @@ import os
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -157,6 +158,13 @@ def test_packing(docs, nothing):
     assert packing.pack(nothing).count() == 0
 
 
+def test_packing_opens_several_lengths():
+    lengths = np.array([30_000] * 30 + [8_000] * 200 + [2_000] * 500)
+    sequence, _, total = packing.best_fit(lengths, packing.CAPACITIES)
+    opened = Counter(dict(zip(sequence.tolist(), total.tolist())).values())
+    assert all(opened[c] > 20 for c in packing.CAPACITIES)
+
+
 def test_toxicity_separates_held_out_texts(spark):
     rng = random.Random(3)
     make = lambda toxic: " ".join(rng.choices(invented(1, 300), k=80) + ["zorblat", "grumfex"] * (2 * toxic))
