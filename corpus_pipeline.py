@@ -32,9 +32,10 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of every near-duplicate class, and rows without an id."""
+    """Keeps one document of every near-duplicate class, and rows without an id. Rows that repeat
+    both id and text are dropped; an id used for several texts keeps them all if one stays."""
     kept = near_duplicates(docs).where("kept and doc_id is not null").select("doc_id").distinct()
-    one = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    one = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
     return one.unionByName(docs.where("doc_id is null")).select(*docs.columns)
 
 

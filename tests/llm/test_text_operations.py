@@ -16,6 +16,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from riskframe.llm import byte_bpe, fingerprints, packing, warc
 from riskframe.llm.near_duplicates import near_duplicates
 from riskframe.llm.passages import remove_repeated_passages
@@ -165,6 +166,13 @@ def test_packing_opens_several_lengths():
     assert all(opened[c] > 20 for c in packing.CAPACITIES)
 
 
+def test_ids_used_twice_keep_both_texts(spark):
+    texts = [(1, " ".join(invented(1, 40))), (1, " ".join(invented(2, 40))), (2, " ".join(invented(3, 40)))]
+    docs = spark.createDataFrame([*texts, texts[0]], "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each_class(spark, docs, "")
+    assert sorted(map(tuple, kept.collect())) == sorted(texts)
+
+
 def test_toxicity_separates_held_out_texts(spark):
     rng = random.Random(3)
     make = lambda toxic: " ".join(rng.choices(invented(1, 300), k=80) + ["zorblat", "grumfex"] * (2 * toxic))
