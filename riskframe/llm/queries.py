@@ -1,11 +1,12 @@
 """The text operations applied to a folder of tables.
 
 Each function takes ``(spark, sf_dir)``, reads whole tables (``documents``, ``labels``,
-``pages``) from that folder and returns a DataFrame.
+``pages``, ``embeddings``) from that folder and returns a DataFrame.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,12 +15,14 @@ from pyspark.sql import functions as F
 from riskframe.llm import passages, quality
 from riskframe.llm import near_duplicates as near
 from riskframe.llm.byte_bpe import decode, encode, read_ranks
+from riskframe.llm.hot_keys import join_lookup
 from riskframe.llm.packing import pack
 from riskframe.llm.personal_data import find_personal_data
 from riskframe.llm.sparse_suffixes import repeated_passages
 from riskframe.llm.toxicity import toxicity, train_toxicity
+from riskframe.llm.vector_codes import train_codebooks, usable, vector_code
 from riskframe.llm.warc import archive, labelled_digest
-from riskframe.session import ensure_checkpoint_dir, run_path
+from riskframe.session import ensure_checkpoint_dir, run_path, written
 
 #: Labelled good texts that the quality filter learns from.
 TRUSTED_ROWS = 20_000
@@ -123,3 +126,15 @@ def pages_in(spark: SparkSession, path: str) -> DataFrame:
 def repeated_passage_ranges(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The passages that each document shares with other places, as word ranges."""
     return repeated_passages(table(spark, sf_dir, "documents"))
+
+
+def vector_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The code of every embedding, its error, the error of all embeddings with its label, and a
+    digest of the codebooks. Embeddings with missing or infinite components have no code."""
+    vectors = table(spark, sf_dir, "embeddings").select("vec_id", "embedding", "label").where(usable("embedding"))
+    books = train_codebooks(vectors, "vec_id", "embedding")
+    coded = written(vectors.select("vec_id", "label", F.inline(F.array(vector_code("embedding", books)))), "vector-codes")
+    by_label = coded.groupBy("label").agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel())).encode()).hexdigest()
+    found = join_lookup(coded, by_label, "label")
+    return found.select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
