@@ -1,7 +1,7 @@
 """The text operations applied to a folder of tables.
 
 Each function takes ``(spark, sf_dir)``, reads whole tables (``documents``, ``labels``,
-``pages``, ``embeddings``) from that folder and returns a DataFrame.
+``pages``, ``embeddings``, ``benchmark``) from that folder and returns a DataFrame.
 """
 
 from __future__ import annotations
@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from riskframe.llm import passages, quality
 from riskframe.llm import near_duplicates as near
+from riskframe.llm.ball_search import search
 from riskframe.llm.byte_bpe import decode, encode, read_ranks
 from riskframe.llm.hot_keys import join_lookup
+from riskframe.llm.line_runs import drop_repeated_lines
 from riskframe.llm.packing import pack
 from riskframe.llm.personal_data import find_personal_data
 from riskframe.llm.sparse_suffixes import repeated_passages
@@ -138,3 +140,15 @@ def vector_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
     digest = hashlib.sha256(",".join(map(str, books.ravel())).encode()).hexdigest()
     found = join_lookup(coded, by_label, "label")
     return found.select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def shared_line_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document once lines that many documents share are removed: line
+    counts and the SHA-256 of the text that stays."""
+    kept = drop_repeated_lines(table(spark, sf_dir, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def ranked_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, to find texts that leak it."""
+    return search(table(spark, sf_dir, "documents"), table(spark, sf_dir, "benchmark"))
