@@ -139,7 +139,8 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
 
     dropped = places.join(seen.lines(), ["hash", "doc_id"], "left_anti").groupBy("doc_id", "version")
     dropped = dropped.agg(F.sort_array(F.collect_set("place")).alias("gone"))
-    found = docs.join(dropped, (docs["doc_id"] == dropped["doc_id"]) & (F.xxhash64(docs["text"]) == dropped["version"]), "left")
+    # Merged at every size: a broadcast would save a small input the shuffle, but not a large one.
+    found = docs.join(dropped.hint("merge"), (docs["doc_id"] == dropped["doc_id"]) & (F.xxhash64(docs["text"]) == dropped["version"]), "left")
     text, gone = docs["text"], dropped["gone"]
     results = {
         "n_lines": F.size(_lines(text)).cast("long"),
