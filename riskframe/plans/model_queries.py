@@ -13,8 +13,9 @@ from pyspark.sql import types as T
 
 from riskframe.config import CATEGORY_COLUMNS, ModelSpec
 from riskframe.operators import encoding
-from riskframe.plans import modeling
+from riskframe.plans import explanations, modeling
 from riskframe.plans.feature_queries import customer_features
+from riskframe.plans.features import CUSTOMER_FEATURE_COLUMNS
 from riskframe.session import run_path, written
 from riskframe.sources.files import read_scores, write_scores
 
@@ -135,16 +136,16 @@ def _rounds_from_cv(matrix: DataFrame, spec: ModelSpec) -> int:
     return max(1, int(round(modeling.summarise(folds)["mean_best_round"])))
 
 
-def _final_model(spark: SparkSession, base_dir: str, spec: ModelSpec):
-    design = _design(spark, base_dir)
+def _final_model(design: modeling.Design, spec: ModelSpec):
+    """The training matrix and the model fitted on all of it."""
     matrix = modeling.training_matrix(design, spec.folds)
-    rounds = _rounds_from_cv(matrix, spec)
-    return design, modeling.fit(matrix, spec, rounds)
+    return matrix, modeling.fit(matrix, spec, _rounds_from_cv(matrix, spec))
 
 
 def select_features(spark: SparkSession, base_dir: str, top_k: int = 20, spec: ModelSpec = SPEC) -> DataFrame:
     """The top features by share of total split gain in the default model."""
-    design, model = _final_model(spark, base_dir, spec)
+    design = _design(spark, base_dir)
+    _, model = _final_model(design, spec)
     imp = modeling.feature_importance(spark, model, design.feature_names)
     ranked = imp.withColumn(
         "rank", F.row_number().over(Window.orderBy(F.col("importance").desc(), F.col("feature").asc())).cast("int")
@@ -156,9 +157,18 @@ def score_default_risk(spark: SparkSession, base_dir: str, spec: ModelSpec = SPE
     """From the raw tables to one default probability per scoring customer: feature
     tables, shared-level encoding, rounds from cross-validation, a fit on all training
     rows, scoring, and the tab-separated score file in id order (returned as written)."""
-    design, model = _final_model(spark, base_dir, spec)
+    design = _design(spark, base_dir)
+    _, model = _final_model(design, spec)
     scoring = design.matrix.where(F.col("cohort") == "score")
     scores = modeling.probability(model, scoring, keep=("id",))
     path = out_path or run_path(spark, "scores")
     write_scores(scores, path)
     return read_scores(spark, path)
+
+
+def explain_scores(spark: SparkSession, base_dir: str, spec: ModelSpec = SPEC) -> DataFrame:
+    """How much every feature raised or lowered each scoring customer's default probability."""
+    design = _design(spark, base_dir)
+    train, model = _final_model(design, spec)
+    features = [c for c in CUSTOMER_FEATURE_COLUMNS if c not in ("cohort", "id", "flag")]
+    return explanations.explain(design, model, train, design.matrix.where(F.col("cohort") == "score"), features)

@@ -12,9 +12,10 @@ Execution model:
 * Early stopping needs the validation AUC after every round. The fitted model is
   saved to the shared folder and its node table read back (bounded by rounds x
   2^(depth+1) nodes, the size of the model itself); a vectorised ``mapInPandas``
-  scores every row for every round at once and emits per-partition label counts
-  per (round, score); exact AUC per round is then a distributed aggregate. The
-  curve (one value per round) is all that reaches the driver.
+  scores every row for every round at once and counts labels in a fixed number of
+  score bins per round. The bins bound each round's AUC from both sides, and only
+  rounds that may still be the best get an exact AUC. The curve (one value per
+  round) is all that reaches the driver.
 """
 
 from __future__ import annotations
@@ -27,10 +28,9 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 import numpy as np
-from pyspark import StorageLevel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -46,13 +46,22 @@ ROWS_PER_PARTITION = 200_000
 
 @dataclass
 class Design:
-    """Encoded matrix of both cohorts (``cohort, id, label, features``) and its fitted state."""
+    """Encoded matrix (``cohort, id, label, features``) and its fitted state."""
 
     matrix: DataFrame
-    feature_names: list[str]
+    columns: list[str]
     levels: dict[str, list[str]]
     fill: dict
 
+    @property
+    def feature_names(self) -> list[str]:
+        return self.columns + [f"{c}_{level}" for c, found in self.levels.items() for level in found]
+
+    @property
+    def sources(self) -> list[str]:
+        """The column of the feature table that each matrix column comes from."""
+        return self.columns + [c for c, found in self.levels.items() for _ in found]
+
 
 def _is_numeric(dtype: str) -> bool:
     return dtype in NUMERIC_TYPES or dtype.startswith("decimal")
@@ -69,9 +78,15 @@ def shared_level_lists(features: DataFrame) -> dict[str, list[str]]:
     return encoding.collect_levels(setops.shared_levels(vocab), CATEGORY_COLUMNS)
 
 
+def encode(features: DataFrame, columns: list[str], levels: dict[str, list[str]], fill: dict) -> DataFrame:
+    """The numeric matrix ``cohort, id, label, features``: numeric columns first, then a sparse
+    0/1 block for each category column, whatever its size. Other levels set no indicator."""
+    labelled, vectors = encoding.one_hot_vectors(features.withColumn("label", F.col("flag").cast("double")), levels)
+    return encoding.assemble_matrix(labelled, columns, fill, keep=("cohort", "id", "label"), vectors=vectors)
+
+
 def build_design(features: DataFrame) -> Design:
-    """Encode both cohorts on the levels they share and assemble the numeric matrix: numeric
-    columns first, then a sparse 0/1 block for each category column, whatever its size.
+    """Encode both cohorts on the levels they share.
 
     The feature table is written once; every later step reads that copy. Imputation values
     are fitted on the training cohort only."""
@@ -79,15 +94,13 @@ def build_design(features: DataFrame) -> Design:
     levels = shared_level_lists(features)
     columns = numeric_columns(features)
     fill = encoding.fit_imputation(features.where(F.col("cohort") == "train"), columns)
-    labelled, vectors = encoding.one_hot_vectors(features.withColumn("label", F.col("flag").cast("double")), levels)
-    matrix = encoding.assemble_matrix(labelled, columns, fill, keep=("cohort", "id", "label"), vectors=vectors)
-    names = columns + [f"{c}_{level}" for c, found in levels.items() for level in found]
-    return Design(matrix, names, levels, fill)
+    return Design(encode(features, columns, levels, fill), columns, levels, fill)
 
 
 def training_matrix(design: Design, k: int = 5) -> DataFrame:
-    """Training rows with ordered stratified folds, repartitioned to a size-based count
-    and persisted: every fit of a search reads this one materialised copy."""
+    """Training rows with ordered stratified folds, repartitioned to a size-based count and
+    persisted in the checkpoint folder: every fit of a search reads this one copy, and its
+    tasks don't carry the plan that made it."""
     # Without the columns' metadata, 0/1 indicators are split at a threshold like other numbers;
     # with it, MLlib would split them by category, which the staged scoring doesn't know.
     features = F.col("features").alias("features", metadata={})
@@ -96,9 +109,7 @@ def training_matrix(design: Design, k: int = 5) -> DataFrame:
     n = folded.count()
     parts = max(2, math.ceil(n / ROWS_PER_PARTITION))
     # Sorted, because MLlib's sampling depends on the order of rows within a partition.
-    out = folded.repartition(parts, "id").sortWithinPartitions("id").persist(StorageLevel.MEMORY_AND_DISK)
-    out.count()
-    return out
+    return folded.repartition(parts, "id").sortWithinPartitions("id").checkpoint()
 
 
 # ------------------------------------------------------------------ fitting
@@ -242,6 +253,45 @@ def auc_curve(df: DataFrame, trees: TreeTable, rounds: list[int] | None = None)
     return {r["round"]: r["auc"] for r in per_round.select("round", "auc").collect()}
 
 
+_BINS_SCHEMA = "round int, bin int, pos long, neg long"
+SCORE_BINS = 1024
+
+
+def auc_bounds(df: DataFrame, trees: TreeTable, bins: int = SCORE_BINS) -> dict[int, tuple[float, float]]:
+    """The lowest and highest AUC that each round can have, from label counts in equal bins of
+    the probability. Every task sends at most ``bins`` rows for a round, however many it scores."""
+    shared = df.sparkSession.sparkContext.broadcast(trees.arrays())
+    kernel = tree_kernel.binned_label_counts
+
+    def count(batches):
+        return kernel(batches, shared.value, bins)
+
+    counts = df.select(vector_to_array("features").alias("x"), "label").mapInPandas(count, _BINS_SCHEMA)
+    counts = counts.groupBy("round", "bin").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
+    below = Window.partitionBy("round").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
+    counts = counts.withColumn("below", F.coalesce(F.sum("neg").over(below), F.lit(0)))
+    pairs = F.sum("pos").cast("double") * F.sum("neg")
+    lowest = F.try_divide(F.sum(F.col("pos").cast("double") * F.col("below")), pairs)
+    highest = F.try_divide(F.sum(F.col("pos").cast("double") * (F.col("below") + F.col("neg"))), pairs)
+    found = counts.groupBy("round").agg(lowest.alias("lowest"), highest.alias("highest")).collect()  # one row per round
+    return {r["round"]: (r["lowest"], r["highest"]) for r in found if r["lowest"] is not None}
+
+
+def stopping_curve(df: DataFrame, trees: TreeTable) -> dict[int, float]:
+    """A curve on which ``best_round`` decides as on the exact one. The AUC is exact for rounds that
+    may exceed all earlier ones; the others have their lower bound, which can't."""
+    bounds = auc_bounds(df, trees)
+    if not bounds:
+        return auc_curve(df, trees)
+    curve, reached, open_rounds = {}, -math.inf, []
+    for r in sorted(bounds):
+        curve[r], highest = bounds[r]
+        if highest > reached - 1e-12:
+            open_rounds.append(r)
+        reached = max(reached, curve[r])
+    return curve | auc_curve(df, trees, open_rounds)
+
+
 def best_round(curve: dict[int, float], patience: int) -> tuple[int, bool]:
     """Earliest round with the highest AUC, scanning until ``patience`` rounds pass without
     a strict gain. Returns (best round, stopped early)."""
@@ -320,7 +370,7 @@ def fit_with_early_stopping(
         while True:
             model = futures[i].result()
             trees = tree_table(spark, model)
-            curve = auc_curve(valid, trees)
+            curve = stopping_curve(valid, trees)
             best, stopped = best_round(curve, spec.patience)
             if stopped or i == len(schedule) - 1:
                 break
