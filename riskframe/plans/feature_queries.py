@@ -12,6 +12,7 @@ from riskframe.operators.cleaning import clean_profiles
 from riskframe.plans import features as feat
 from riskframe.plans.log_queries import typed_trades, typed_views
 from riskframe.session import run_path
+from riskframe.sources.exports import read_exported_table
 from riskframe.sources.files import write_table
 from riskframe.sources.tables import cohort_profiles, cohort_trades, cohort_views
 
@@ -50,6 +51,14 @@ def customer_feature_table(spark: SparkSession, base_dir: str, out_path: str | N
     return write_table(customer_features(spark, base_dir), path, partition_by=["cohort"])
 
 
+def features_from_exports(spark: SparkSession, export_dir: str, out_path: str | None = None) -> DataFrame:
+    """The customer feature table of both cohorts, built from the six delimited exports in
+    ``export_dir`` (``train_profiles.csv`` and so on, each a file or a folder) and written."""
+    tables = (read(spark, export_dir, read=read_exported_table) for read in (cohort_profiles, cohort_views, cohort_trades))
+    path = out_path or run_path(spark, "features_from_exports")
+    return write_table(feat.customer_features(*tables, SPEC), path, partition_by=["cohort"])
+
+
 def profile_view_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per profiled customer: app activity, recency and night share; no-view customers flagged."""
     return feat.profile_view_activity(

@@ -101,24 +101,24 @@ def _with_cohort(df: DataFrame, cohort: str, columns: list[str]) -> DataFrame:
     return df.select(*cols)
 
 
-def cohort_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
+def cohort_profiles(spark: SparkSession, base_dir: str, read=read_table) -> DataFrame:
     """Raw profiles of both cohorts: ``cohort`` plus the raw columns; ``flag`` null for scoring.
-    Rows are as stored: repeats and missing markers are kept."""
-    train = read_table(spark, base_dir, "train_profiles", profile_schema(True))
-    score = read_table(spark, base_dir, "score_profiles", profile_schema(False))
+    Rows are as stored: repeats and missing markers are kept. ``read`` reads one table."""
+    train = read(spark, base_dir, "train_profiles", profile_schema(True))
+    score = read(spark, base_dir, "score_profiles", profile_schema(False))
     return _with_cohort(train, "train", PROFILE_COLUMNS).unionByName(
         _with_cohort(score, "score", PROFILE_COLUMNS)
     )
 
 
-def cohort_views(spark: SparkSession, base_dir: str, cohorts=COHORTS) -> DataFrame:
+def cohort_views(spark: SparkSession, base_dir: str, cohorts=COHORTS, read=read_table) -> DataFrame:
     """Raw page views of both cohorts as ``cohort, id, flag, page_no, view_tm, page_tm``.
 
     ``view_tm`` is the real time text, moved out of the blank-header column; the
     misplaced ``page_tm`` column is junk and carried only for completeness."""
     parts = []
     for cohort in cohorts:
-        raw = read_table(spark, base_dir, f"{cohort}_views", view_schema(cohort))
+        raw = read(spark, base_dir, f"{cohort}_views", view_schema(cohort))
         parts.append(
             raw.select(
                 F.lit(cohort).alias("cohort"),
@@ -135,11 +135,11 @@ def cohort_views(spark: SparkSession, base_dir: str, cohorts=COHORTS) -> DataFra
     return out
 
 
-def cohort_trades(spark: SparkSession, base_dir: str, cohorts=COHORTS) -> DataFrame:
+def cohort_trades(spark: SparkSession, base_dir: str, cohorts=COHORTS, read=read_table) -> DataFrame:
     """Raw transactions of both cohorts: ``cohort`` plus the raw columns; ``flag`` null for scoring."""
     parts = []
     for cohort in cohorts:
-        raw = read_table(spark, base_dir, f"{cohort}_trades", trade_schema(cohort == "train"))
+        raw = read(spark, base_dir, f"{cohort}_trades", trade_schema(cohort == "train"))
         parts.append(_with_cohort(raw, cohort, TRADE_COLUMNS))
     out = parts[0]
     for p in parts[1:]:
