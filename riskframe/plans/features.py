@@ -225,9 +225,12 @@ def customer_features(
         prof = prof.where(
             (F.col("cohort") != F.lit("train")) | plausible("age", "job_year", spec.max_bad_gap)
         )
-    joined = prof.join(view_features(views, spec), list(KEY), "left").join(
-        trade_features(trades, spec), list(KEY), "left"
-    )
+    return join_features(prof, view_features(views, spec), trade_features(trades, spec))
+
+
+def join_features(profiles: DataFrame, views: DataFrame, trades: DataFrame) -> DataFrame:
+    """Clean profiles with the features of both logs, and a flag for each log without any row."""
+    joined = profiles.join(views, list(KEY), "left").join(trades, list(KEY), "left")
     joined = joined.withColumn("views_missing", F.col("view_count").isNull()).withColumn(
         "txns_missing", F.col("txn_count").isNull()
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskframe.config import CATEGORY_COLUMNS, ModelSpec
-from riskframe.operators import encoding
+from riskframe.operators import encoding, windows
 from riskframe.plans import explanations, modeling
 from riskframe.plans.feature_queries import customer_features
 from riskframe.plans.features import CUSTOMER_FEATURE_COLUMNS
@@ -136,7 +136,7 @@ def _rounds_from_cv(matrix: DataFrame, spec: ModelSpec) -> int:
     return max(1, int(round(modeling.summarise(folds)["mean_best_round"])))
 
 
-def _final_model(design: modeling.Design, spec: ModelSpec):
+def final_model(design: modeling.Design, spec: ModelSpec):
     """The training matrix and the model fitted on all of it."""
     matrix = modeling.training_matrix(design, spec.folds)
     return matrix, modeling.fit(matrix, spec, _rounds_from_cv(matrix, spec))
@@ -145,7 +145,7 @@ def _final_model(design: modeling.Design, spec: ModelSpec):
 def select_features(spark: SparkSession, base_dir: str, top_k: int = 20, spec: ModelSpec = SPEC) -> DataFrame:
     """The top features by share of total split gain in the default model."""
     design = _design(spark, base_dir)
-    _, model = _final_model(design, spec)
+    _, model = final_model(design, spec)
     imp = modeling.feature_importance(spark, model, design.feature_names)
     ranked = imp.withColumn(
         "rank", F.row_number().over(Window.orderBy(F.col("importance").desc(), F.col("feature").asc())).cast("int")
@@ -158,7 +158,7 @@ def score_default_risk(spark: SparkSession, base_dir: str, spec: ModelSpec = SPE
     tables, shared-level encoding, rounds from cross-validation, a fit on all training
     rows, scoring, and the tab-separated score file in id order (returned as written)."""
     design = _design(spark, base_dir)
-    _, model = _final_model(design, spec)
+    _, model = final_model(design, spec)
     scoring = design.matrix.where(F.col("cohort") == "score")
     scores = modeling.probability(model, scoring, keep=("id",))
     path = out_path or run_path(spark, "scores")
@@ -169,6 +169,23 @@ def score_default_risk(spark: SparkSession, base_dir: str, spec: ModelSpec = SPE
 def explain_scores(spark: SparkSession, base_dir: str, spec: ModelSpec = SPEC) -> DataFrame:
     """How much every feature raised or lowered each scoring customer's default probability."""
     design = _design(spark, base_dir)
-    train, model = _final_model(design, spec)
+    train, model = final_model(design, spec)
     features = [c for c in CUSTOMER_FEATURE_COLUMNS if c not in ("cohort", "id", "flag")]
     return explanations.explain(design, model, train, design.matrix.where(F.col("cohort") == "score"), features)
+
+
+def score_calibration(spark: SparkSession, base_dir: str, spec: ModelSpec = SPEC, groups: int = 10) -> DataFrame:
+    """Default rate of training customers by decile of their held-out probability: a calibrated
+    model has default rates close to the mean probabilities."""
+    matrix = modeling.training_matrix(_design(spark, base_dir), spec.folds)
+    scores = modeling.held_out_scores(matrix, spec, _rounds_from_cv(matrix, spec))
+    n = scores.count()
+    placed = windows.global_positions(scores, [], ["probability", "id"])
+    decile = F.expr(f"cast((position - 1) * {groups} div {max(1, n)} + 1 as int)")
+    per = placed.groupBy(decile.alias("decile")).agg(
+        F.count("*").alias("customers"), F.count_if(F.col("label") == 1).alias("defaults"),
+        F.min("probability").alias("min_probability"), F.avg("probability").alias("mean_probability"),
+        F.max("probability").alias("max_probability"),
+    )
+    rate = (F.col("defaults") / F.col("customers")).alias("default_rate")
+    return per.select("decile", "customers", "defaults", rate, "min_probability", "mean_probability", "max_probability")

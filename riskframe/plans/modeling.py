@@ -78,11 +78,12 @@ def shared_level_lists(features: DataFrame) -> dict[str, list[str]]:
     return encoding.collect_levels(setops.shared_levels(vocab), CATEGORY_COLUMNS)
 
 
-def encode(features: DataFrame, columns: list[str], levels: dict[str, list[str]], fill: dict) -> DataFrame:
-    """The numeric matrix ``cohort, id, label, features``: numeric columns first, then a sparse
+def encode(features: DataFrame, columns: list[str], levels: dict[str, list[str]], fill: dict,
+           keep=("cohort", "id", "label")) -> DataFrame:
+    """The kept columns and the numeric vector ``features``: numeric columns first, then a sparse
     0/1 block for each category column, whatever its size. Other levels set no indicator."""
     labelled, vectors = encoding.one_hot_vectors(features.withColumn("label", F.col("flag").cast("double")), levels)
-    return encoding.assemble_matrix(labelled, columns, fill, keep=("cohort", "id", "label"), vectors=vectors)
+    return encoding.assemble_matrix(labelled, columns, fill, keep, vectors=vectors)
 
 
 def build_design(features: DataFrame) -> Design:
@@ -524,6 +525,21 @@ def bayesian_search(matrix: DataFrame, base: ModelSpec, n_init: int = 5, n_iter:
     return trials
 
 
+def held_out_scores(matrix: DataFrame, spec: ModelSpec, rounds: int) -> DataFrame:
+    """``id, label, probability`` for every training customer, each scored by a model that was
+    fitted on the other folds. The folds' models are fitted side by side."""
+
+    def one(fold: int) -> DataFrame:
+        model = fit(matrix.where(F.col("fold") != fold), spec, rounds)
+        return written(probability(model, matrix.where(F.col("fold") == fold), ("id", "label")), "held-out-scores")
+
+    with _pool(spec.folds) as pool:
+        first, *others = pool.map(one, range(spec.folds))
+    for scores in others:
+        first = first.unionByName(scores)
+    return first
+
+
 def feature_importance(spark: SparkSession, model: GBTClassificationModel, names: list[str]) -> DataFrame:
     """Each feature's share of the model's total split gain (gain x rows reaching the
     split, summed over trees). Computed as an aggregate over the node table."""

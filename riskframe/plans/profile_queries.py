@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskframe.config import CATEGORY_COLUMNS, FeatureSpec
 from riskframe.functions.columns import marker_to_null, strict_number
-from riskframe.operators import encoding, metrics, profiling, setops, windows
+from riskframe.operators import banding, encoding, metrics, profiling, setops, windows
 from riskframe.operators.aggregates import KEY
 from riskframe.operators.cleaning import clean_profiles, plausible
 from riskframe.plans.feature_queries import customer_features
@@ -245,3 +245,37 @@ def one_hot_encode(spark: SparkSession, base_dir: str) -> DataFrame:
     feats = written(customer_features(spark, base_dir), "features")
     shared = setops.shared_levels(setops.category_vocabulary(feats, CATEGORY_COLUMNS))
     return encoding.one_hot_long(feats, shared, CATEGORY_COLUMNS)
+
+
+# ------------------------------------------------------------ value bands
+
+
+def _banded_features(feats: DataFrame, by: list[str]) -> DataFrame:
+    """The value bands of every feature; those of numbers are bounded by training deciles."""
+    names = [c for c in CUSTOMER_FEATURE_COLUMNS if c not in ("cohort", "id", "flag")]
+    types = dict(feats.dtypes)
+    categories = [c for c in names if types[c] in ("string", "boolean") or c == "top_category"]
+    numbers = [c for c in names if c not in categories]
+    bounds = banding.decile_bounds(feats.where(F.col("cohort") == "train"), numbers)
+    return banding.banded(feats, by, categories, bounds)
+
+
+def feature_stability(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per feature, the population stability index of the scoring customers against the training
+    customers: 0 for equal band shares, higher the more they differ."""
+    feats = written(customer_features(spark, base_dir), "features")
+    sizes = {"train": 0, "score": 0} | {r["cohort"]: r["count"] for r in feats.groupBy("cohort").count().collect()}
+    index = banding.stability_index(_banded_features(feats, ["cohort"]), sizes, "train", "score")
+    names = spark.createDataFrame([(c,) for c in CUSTOMER_FEATURE_COLUMNS if c not in ("cohort", "id", "flag")], "feature string")
+    return names.join(index, "feature", "left")
+
+
+def feature_bad_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Default rate of the training customers in each value band of every feature."""
+    feats = written(customer_features(spark, base_dir).where(F.col("cohort") == "train"), "features")
+    per = _banded_features(feats, ["flag"]).groupBy("feature", "level", "band").agg(
+        F.min("value").alias("min_value"), F.max("value").alias("max_value"),
+        F.count("*").alias("customers"), F.count_if(F.col("flag") == 1).alias("defaults"),
+    )
+    rate = (F.col("defaults") / F.col("customers")).alias("bad_rate")
+    return per.select("feature", "level", "min_value", "max_value", "customers", "defaults", rate)

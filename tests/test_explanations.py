@@ -11,7 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from riskframe.config import ModelSpec
-from riskframe.plans import explanations, modeling
+from riskframe.plans import explanations, model_queries, modeling
 from riskframe.plans.feature_queries import customer_features
 from riskframe.plans.features import CUSTOMER_FEATURE_COLUMNS
 
@@ -90,3 +90,16 @@ def test_early_stopping_decides_as_on_the_exact_curve(spark, fitted, monkeypatch
         for patience in (1, 2, 30):
             assert modeling.best_round(curve, patience) == modeling.best_round(exact, patience)
             assert curve[modeling.best_round(exact, patience)[0]] == exact[modeling.best_round(exact, patience)[0]]
+
+
+def test_calibration_covers_every_customer_in_order(spark, sf_small):
+    # Two folds and few rounds, as the law doesn't depend on how good the model is.
+    spec = replace(ModelSpec(), rounds=20, patience=5, max_depth=3, folds=2)
+    rows = sorted(model_queries.score_calibration(spark, sf_small, spec).collect())
+    train = customer_features(spark, sf_small).where("cohort = 'train'")
+    assert [r.decile for r in rows] == list(range(1, 11))
+    assert sum(r.customers for r in rows) == train.count() and max(r.customers for r in rows) - min(r.customers for r in rows) <= 1
+    assert sum(r.defaults for r in rows) == train.where("flag = 1").count()
+    assert all(a.max_probability <= b.min_probability for a, b in zip(rows, rows[1:]))
+    assert all(0 <= r.min_probability <= r.mean_probability <= r.max_probability <= 1 for r in rows)
+    assert sum(r.defaults for r in rows[5:]) > sum(r.defaults for r in rows[:5])
