@@ -504,9 +504,13 @@ def rank_candidates(spark: SparkSession, trials: list[dict], n_candidates: int,
 
 
 def bayesian_search(matrix: DataFrame, base: ModelSpec, n_init: int = 5, n_iter: int = 25,
-                    seed: int = 7, n_candidates: int = 2048, bounds: dict = BAYES_BOUNDS) -> list[dict]:
-    """Sequential tuning maximising cross-validated Gini: ``n_init`` seeded random points
-    (evaluated concurrently), then ``n_iter`` points chosen by the density ratio."""
+                    seed: int = 7, n_candidates: int = 2048, bounds: dict = BAYES_BOUNDS,
+                    together: int = 5) -> list[dict]:
+    """Tuning that maximises cross-validated Gini: ``n_init`` seeded random points, then ``n_iter``
+    points chosen by the density ratio, ``together`` at a time.
+
+    The points of a step are evaluated side by side. So that they differ, each one chosen counts
+    as a trial with the lowest Gini so far while the next is chosen."""
     spark = matrix.sparkSession
     rng = random.Random(seed)
     trials: list[dict] = []
@@ -516,12 +520,19 @@ def bayesian_search(matrix: DataFrame, base: ModelSpec, n_init: int = 5, n_iter:
         return {"trial": i, **point, "max_depth": int(round(point["max_depth"])), **res,
                 "gini": 2 * res["mean_valid_auc"] - 1}
 
-    initial = [{n: rng.uniform(lo, hi) for n, (lo, hi) in bounds.items()} for _ in range(n_init)]
-    with _pool(len(initial)) as pool:
-        trials += list(pool.map(lambda ip: evaluate(ip[0] + 1, ip[1]), enumerate(initial)))
-    for j in range(n_iter):
-        point = rank_candidates(spark, trials, n_candidates, seed + 101 * (j + 1), bounds)
-        trials.append(evaluate(len(trials) + 1, point))
+    def evaluate_all(points: list[dict]) -> None:
+        numbers = range(len(trials) + 1, len(trials) + 1 + len(points))
+        with _pool(len(points)) as pool:
+            trials.extend(pool.map(evaluate, numbers, points))
+
+    evaluate_all([{n: rng.uniform(lo, hi) for n, (lo, hi) in bounds.items()} for _ in range(n_init)])
+    for first in range(0, n_iter, together):
+        chosen: list[dict] = []
+        for j in range(first, min(first + together, n_iter)):
+            lowest = min(t["gini"] for t in trials)
+            known = trials + [{**point, "gini": lowest} for point in chosen]
+            chosen.append(rank_candidates(spark, known, n_candidates, seed + 101 * (j + 1), bounds))
+        evaluate_all(chosen)
     return trials
 
 

@@ -161,4 +161,7 @@ def test_bayesian_search_runs_all_trials(spark, sf_tiny, instant_folds):
     trials = mq.bayesian_search(spark, sf_tiny).collect()
     assert [t.trial for t in trials] == list(range(1, 31)) and len(instant_folds) == 30
     assert len({t.eta for t in trials}) == 30
+    near = lambda a, b: abs(a.eta - b.eta) < 0.001 and abs(a.subsample - b.subsample) < 0.005 and abs(a.colsample - b.colsample) < 0.005
+    steps = [trials[k : k + 5] for k in range(5, 30, 5)]
+    assert not any(near(a, b) for step in steps for i, a in enumerate(step) for b in step[:i])
     assert all(0.01 <= t.eta <= 0.1 and 2 <= t.max_depth <= 8 and 0.5 <= t.subsample <= 1 for t in trials)
