@@ -12,11 +12,14 @@ document's class is the connected component of links it lies in.
    coordinates is concentrated around the similarity.
 3. Sketches are cut into 32 bands of four coordinates. Two sets of similarity 0.75 share
    no band with a probability of 5 in a million.
-4. Within a band's bucket, documents are compared with one pivot instead of with each
-   other, and the links are contracted to components. Buckets that then still hold
-   several components get new pivots, and at last all pairs across components, so no
-   link that could join two components is left out.
-5. Every link is confirmed on the full sets.
+4. Within a band's bucket, documents are compared with its most central member, the one that
+   shares most buckets with most others, and the links are contracted to components.
+5. Documents whose buckets then still hold several components are compared across components
+   by prefix filtering: with the shingles of every set in one order, rare ones first, two sets
+   that are similar enough share one among the first quarter of the larger set and the first
+   seventh of the smaller. This finds every remaining link and few other pairs, also in large
+   groups of copies that are too far from each other to be linked.
+6. Every link is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -31,7 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from riskframe.llm.components import connected_components
-from riskframe.llm.words import Windows, mix, packed, texts, unpacked, word_hashes
+from riskframe.llm.words import Windows, mix, packed, signed, texts, unpacked, word_hashes
 from riskframe.session import ensure_checkpoint_dir
 
 SHINGLE = 5
@@ -41,10 +44,8 @@ BAND_ROWS = 4
 #: One bit of each coordinate is kept beside the bands. At similarity 0.75, 16 of 128 bits
 #: differ on average; more than 38 (six standard deviations) rules a pair out.
 MOST_BITS_APART = 38
-#: Buckets up to this size compare all pairs across components at once; larger ones get so
-#: many turns of new pivots first, which joins most of their components.
-SMALL_BUCKET = 64
-PIVOT_ROUNDS = 4
+#: Counters of shingles by hash, from which follows which shingles are rare.
+COUNTERS = 1 << 20
 
 _SKETCH = "doc_id long, n_shingles long, set_key string, bands array<long>, bits0 long, bits1 long"
 
@@ -130,62 +131,96 @@ def _plausible() -> Column:
     return sizes & (apart <= MOST_BITS_APART)
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The ``pairs(a, b)`` whose full shingle sets reach the similarity. Texts are moved
+def _confirmed(pairs: DataFrame, moved: DataFrame) -> DataFrame:
+    """The ``pairs(a, b)`` whose full shingle sets reach the similarity. ``moved`` has the texts
     compressed, which takes a fraction of the room of their shingles."""
-    moved = docs.select("doc_id", packed("text").alias("text"))
+    moved = moved.select("doc_id", "text")
     both = pairs.join(moved.withColumnsRenamed({"doc_id": "a", "text": "text_a"}), "a").join(moved.withColumnsRenamed({"doc_id": "b", "text": "text_b"}), "b")
     return both.where(_similar("text_a", "text_b")).select("a", "b")
 
 
+def _plausible_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    facts = sets.select("doc_id", "n_shingles", "bits0", "bits1")
+    pairs = pairs.join(facts.alias("x"), F.col("a") == F.col("x.doc_id")).join(facts.alias("y"), F.col("b") == F.col("y.doc_id"))
+    return pairs.where(_plausible()).select("a", "b")
+
+
+def _counter(items: np.ndarray) -> np.ndarray:
+    return (mix(items) % np.uint64(COUNTERS)).astype(np.intp)
+
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(COUNTERS, np.int64)
+    for batch in batches:
+        for text in unpacked(batch.column("text")):
+            np.add.at(counts, _counter(shingles(text)), 1)
+    used = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(counts[used])], ["counter", "n"])
+
+
+def _prefixes(counts: np.ndarray):
+    """A task that lists the first shingles of every set, rare ones first. Those that no other set
+    can have are left out."""
+
+    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            held, places, sizes, rows = [], [], [], []
+            for text in unpacked(batch.column("text")):
+                items = shingles(text)
+                often = counts[_counter(items)]
+                order = np.lexsort((items, often))[: len(items) + SIMILARITY_PERCENT * -len(items) // 100 + 1]
+                place = np.flatnonzero(often[order] > 1)
+                held.append(items[order[place]])
+                places.append(place)
+                sizes.append(np.full(len(place), len(items)))
+                rows.append(len(place))
+            owner = pa.array(np.repeat(np.arange(len(rows)), rows))
+            flat = [pa.array(np.concatenate([np.empty(0, np.int32), *c]).astype(np.int32)) for c in (places, sizes)]
+            columns = [batch.column(c).take(owner) for c in ("doc_id", "component")]
+            yield pa.RecordBatch.from_arrays([*columns, signed(np.concatenate([np.empty(0, np.uint64), *held])), *flat], ["doc_id", "component", "shingle", "place", "n"])
+
+    return first
+
+
+def _pairs_across(rest: DataFrame) -> DataFrame:
+    """``a, b``: the pairs of ``rest(doc_id, component, text)`` from different components that may
+    reach the similarity, judged by their first common shingle."""
+    counts = np.zeros(COUNTERS, np.int64)
+    for r in rest.select("text").mapInArrow(_count, "counter int, n long").groupBy("counter").agg(F.sum("n").alias("n")).toLocalIterator():
+        counts[r.counter] = r.n
+    first = rest.mapInArrow(_prefixes(counts), "doc_id long, component long, shingle long, place int, n int")
+    s = SIMILARITY_PERCENT
+    larger = (F.col("x.n") > F.col("y.n")) | ((F.col("x.n") == F.col("y.n")) & (F.col("x.doc_id") > F.col("y.doc_id")))
+    in_prefix = F.expr(f"{100 + s} * (y.n - y.place) >= {2 * s} * y.n")
+    # All that two sets have in common comes at or after the first common shingle.
+    reach = F.least(F.expr("x.n - x.place"), F.expr("y.n - y.place")) * (100 + s) >= s * (F.col("x.n") + F.col("y.n"))
+    across = F.col("x.component") != F.col("y.component")
+    pairs = first.alias("x").join(first.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & across & larger & in_prefix & reach)
+    return pairs.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
+
+
 def _classes(sets: DataFrame, docs: DataFrame) -> DataFrame:
     """``(vertex, component)`` for the components of the similarity graph, as
     ``connected_components`` gives them.
 
     ``sets`` has one row for each distinct shingle set, ``docs`` the texts."""
-    facts = ["doc_id", "n_shingles", "bits0", "bits1"]
+    moved = docs.select("doc_id", packed("text").alias("text"))
     banded = sets.select("doc_id", F.explode("bands").alias("bucket"))
-    shared = banded.groupBy("bucket").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("size")).where("size > 1")
-    members = banded.join(shared, "bucket").checkpoint()
-    first = members.where("doc_id <> pivot").select(F.col("doc_id").alias("a"), F.col("pivot").alias("b")).distinct()
-    # One pivot for each document, the smallest, joins most of a class; the turns below try the rest.
-    first = (
-        first.join(sets.select(*facts).alias("x"), F.col("a") == F.col("x.doc_id"))
-        .join(sets.select(*facts).alias("y"), F.col("b") == F.col("y.doc_id"))
-        .where(_plausible())
-        .groupBy("a")
-        .agg(F.min("b").alias("b"))
-    )
-    parts = connected_components(_confirmed(first, docs))
-    members = members.drop("pivot").join(sets.select(*facts), "doc_id")
-    for turn in range(1, PIVOT_ROUNDS + 1):
-        placed = members.join(parts.withColumnRenamed("vertex", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-        drawn = F.xxhash64("doc_id", F.lit(turn))
-        still = (
-            placed.groupBy("bucket")
-            .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min(drawn).alias("drawn"))
-            .where("low <> high")
-            .select("bucket", "drawn")
-        )
-        members = placed.join(still, "bucket").checkpoint()
-        # Small buckets, and in the last turn all, compare every pair across components.
-        anyone = (F.col("x.size") <= SMALL_BUCKET) | F.lit(turn == PIVOT_ROUNDS)
-        x = members.withColumn("leads", F.xxhash64("doc_id", F.lit(turn)) == F.col("drawn")).alias("x")
-        once = F.when(anyone, F.col("x.doc_id") < F.col("y.doc_id")).otherwise(F.col("x.leads"))
-        across = F.col("x.component") != F.col("y.component")
-        pairs = (
-            x.join(members.alias("y"), (F.col("x.bucket") == F.col("y.bucket")) & across & once & _plausible())
-            .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
-            .distinct()
-            .checkpoint()
-        )
-        if not pairs.isEmpty():
-            stars = parts.select(F.col("component").alias("a"), F.col("vertex").alias("b"))
-            parts = connected_components(stars.unionByName(_confirmed(pairs, docs)))
-        members = members.where(F.col("size") > SMALL_BUCKET).drop("component", "drawn")
-        if members.isEmpty():
-            break
-    return parts
+    members = banded.join(banded.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"), "bucket").checkpoint()
+    central = members.groupBy("doc_id").agg(F.sum("size").alias("weight")).withColumn("pivot", F.struct("weight", (-F.col("doc_id")).alias("less")))
+    pivots = members.join(central, "doc_id").groupBy("bucket").agg(F.max("pivot").alias("pivot"))
+    # Of a document's pivots, it is compared with the most central one that it may be similar to.
+    first = members.join(pivots, "bucket").select(F.col("doc_id").alias("a"), (-F.col("pivot.less")).alias("b")).where("a <> b").distinct()
+    first = _plausible_pairs(first, sets).join(central.select(F.col("doc_id").alias("b"), "pivot"), "b")
+    first = first.groupBy("a").agg(F.max("pivot").alias("pivot")).select("a", (-F.col("pivot.less")).alias("b"))
+    parts = connected_components(_confirmed(first, moved))
+
+    placed = members.join(parts.withColumnRenamed("vertex", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    rest = placed.join(mixed, "bucket", "left_semi").select("doc_id", "component").distinct()
+    rest = moved.join(rest, "doc_id").checkpoint()
+    links = _confirmed(_plausible_pairs(_pairs_across(rest), sets), rest)
+    return connected_components(parts.select(F.col("component").alias("a"), F.col("vertex").alias("b")).unionByName(links))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
