@@ -36,7 +36,7 @@ _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
 
 def _batch(names: str, ids: pa.Array, counts: list[int], columns: list[list[np.ndarray]]) -> pa.RecordBatch:
-    """Flat rows from arrays per document, each row with its document's id."""
+    """Flat rows from arrays per document, each row with its document's key."""
     owner = pa.array(np.repeat(np.arange(len(counts)), counts))
     flat = [np.concatenate([np.empty(0, np.uint64), *c]) for c in columns]
     return pa.RecordBatch.from_arrays([ids.cast(pa.int64()).take(owner), *map(signed, flat)], names.split())
@@ -60,7 +60,7 @@ def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             counts.append(len(first))
             for column, values in zip(columns, (first, end - first, anchors[chosen[first]], run)):
                 column.append(values.astype(np.uint64))
-        yield _batch("doc_id start windows anchor run", batch.column("doc_id"), counts, columns)
+        yield _batch("key start windows anchor run", batch.column("key"), counts, columns)
 
 
 def _single_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,16 +75,16 @@ def _single_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             counts.append(int(inside.sum()))
             for column, values in zip(columns, (start, anchor, every[np.minimum(start, len(every) - 1)] if len(every) else anchor)):
                 column.append(values[inside].astype(np.uint64))
-        yield _batch("doc_id start anchor window", batch.column("doc_id"), counts, columns)
+        yield _batch("key start anchor window", batch.column("key"), counts, columns)
 
 
 def repeated_ranges(docs: DataFrame) -> DataFrame:
-    """``doc_id, ranges``: word ranges ``[start, end)`` of ``docs(doc_id, text)`` that are
-    covered by repeated windows, for the documents that have any. Ranges may overlap."""
+    """``key, ranges``: word ranges ``[start, end)`` of ``docs(key, text)`` that are covered by
+    repeated windows, for the documents that have any. Ranges may overlap. Only rows with equal
+    texts may share a key."""
     ensure_checkpoint_dir(docs.sparkSession)
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
-    seeds = docs.mapInArrow(_seeds, "doc_id long, start long, windows long, anchor long, run long").select(
-        "doc_id", F.col("start").cast("int"), F.col("windows").cast("byte"), "anchor", "run"
+    seeds = docs.mapInArrow(_seeds, "key long, start long, windows long, anchor long, run long").select(
+        "key", F.col("start").cast("int"), F.col("windows").cast("byte"), "anchor", "run"
     )
     found = seeds.groupBy("anchor").agg(F.count("*").alias("n"), F.min("run").alias("low"), F.max("run").alias("high"))
     found = found.where("n > 1").select("anchor", F.expr("low = high").alias("agree"))
@@ -92,18 +92,18 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
 
     # Occurrences that agree only in part: full repeats among them, and one of each to compare.
     partly = seeds.where("not agree")
-    place = F.xxhash64("doc_id", "start")
+    place = F.xxhash64("key", "start")
     runs = partly.groupBy("anchor", "run").agg(F.count("*").alias("n"), F.min(place).alias("speaker"))
     partly = partly.join(runs, ["anchor", "run"]).withColumn("speaks", place == F.col("speaker")).drop("run", "speaker").checkpoint()
-    speaking = partly.where("speaks").groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows", "anchor")).alias("runs"))
-    windows = docs.withColumn("text", packed("text")).join(speaking, "doc_id").mapInArrow(_single_windows, "doc_id long, start long, anchor long, window long").checkpoint()
+    speaking = partly.where("speaks").groupBy("key").agg(F.collect_list(F.struct("start", "windows", "anchor")).alias("runs"))
+    windows = docs.withColumn("text", packed("text")).join(speaking, "key").mapInArrow(_single_windows, "key long, start long, anchor long, window long").checkpoint()
     again = windows.groupBy("anchor", "window").agg(F.count("*").alias("n")).where("n > 1").drop("n")
     windows = windows.join(again, ["anchor", "window"])
 
-    full = seeds.where("agree").select("doc_id", "start", "windows").unionByName(partly.where("n > 1").select("doc_id", "start", "windows"))
-    ranges = full.unionByName(windows.select("doc_id", F.col("start").cast("int"), F.lit(1).cast("byte").alias("windows")))
+    full = seeds.where("agree").select("key", "start", "windows").unionByName(partly.where("n > 1").select("key", "start", "windows"))
+    ranges = full.unionByName(windows.select("key", F.col("start").cast("int"), F.lit(1).cast("byte").alias("windows")))
     span = F.struct("start", (F.col("start") + F.col("windows") + F.lit(WINDOW - 1)).alias("end"))
-    return ranges.groupBy("doc_id").agg(F.collect_list(span).alias("ranges"))
+    return ranges.groupBy("key").agg(F.collect_list(span).alias("ranges"))
 
 
 @F.arrow_udf(StructType().add("text", "string").add("n_words", "long").add("n_removed", "long"))
@@ -134,8 +134,12 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     of the input text and ``n_removed``. Columns that already have these names are replaced.
 
     All occurrences are removed, the first included. A null text becomes empty. Rows that
-    repeat a ``doc_id`` count as separate occurrences. A row without a ``doc_id`` is neither
-    compared nor changed."""
-    cut = docs.withColumn("text", packed("text")).join(repeated_ranges(docs).withColumnsRenamed({"doc_id": "_ranges_of", "ranges": "_ranges"}), F.col("doc_id").cast("long") == F.col("_ranges_of"), "left")
-    cut = cut.withColumn("_cut", _cut("text", "_ranges"))
-    return cut.withColumns({c: F.col(f"_cut.{c}") for c in ("text", "n_words", "n_removed")}).drop("_ranges_of", "_ranges", "_cut")
+    repeat a ``doc_id`` count as separate occurrences, and each is cut by its own text. A row
+    without a ``doc_id`` is neither compared nor changed."""
+    results = ("text", "n_words", "n_removed")
+    others = [F.col(c) for c in docs.columns if c.lower() not in results]
+    key = F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "text")).alias("key")
+    ranges = repeated_ranges(docs.select(key, "text").where("key is not null")).withColumnRenamed("key", "of")
+    rows = docs.select(F.struct(*others).alias("others"), key, packed("text").alias("text"))
+    cut = rows.join(ranges, F.col("key") == F.col("of"), "left").withColumn("cut", _cut("text", "ranges"))
+    return cut.select("others.*", *(F.col(f"cut.{c}") for c in results)).select(*docs.columns, *(c for c in results if c not in docs.columns))

@@ -173,6 +173,23 @@ def test_ids_used_twice_keep_both_texts(spark):
     assert sorted(map(tuple, kept.collect())) == sorted(texts)
 
 
+def test_texts_that_share_an_id_are_cut_apart(spark):
+    shared, alone = " ".join(invented(1, 60)), " ".join(invented(2, 60))
+    docs = spark.createDataFrame([(1, shared), (1, alone), (2, shared)], "doc_id long, text string")
+    assert sorted(map(tuple, remove_repeated_passages(docs).select("doc_id", "text").collect())) == [(1, ""), (1, alone), (2, "")]
+
+
+def test_stages_keep_columns_of_any_name(spark, tmp_path):
+    names = ["n_words", "kept", "spans", "_text", "_words", "_ranges", "n_removed", "quality_score", "key", "others"]
+    texts = [" ".join(invented(i, 60)) for i in range(5)] + ["write to made.up@example.com " + " ".join(invented(9, 60))]
+    docs = spark.createDataFrame([(i, t, *names) for i, t in enumerate(texts)], ["doc_id", "text", *names])
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        out = stage(spark, docs, str(tmp_path))
+        assert out.columns == docs.columns and {tuple(r)[2:] for r in out.collect()} == {tuple(names)} and out.count() == 6
+    assert out.where("text like 'write to [EMAIL] %'").count() == 1
+
+
 def test_toxicity_separates_held_out_texts(spark):
     rng = random.Random(3)
     make = lambda toxic: " ".join(rng.choices(invented(1, 300), k=80) + ["zorblat", "grumfex"] * (2 * toxic))
