@@ -2,7 +2,7 @@
 
 Every stage takes ``(spark, docs, sf_dir)`` and returns a DataFrame, which is written as
 Parquet and read again as the next stage's documents. All but the last return the columns
-they were given. A run that fails can be taken up from the last stage it wrote.
+they were given, whatever these are called. A run that fails can be taken up from the last stage it wrote.
 """
 
 from __future__ import annotations
@@ -19,16 +19,23 @@ from riskframe.llm.queries import trusted_texts
 from riskframe.session import run_path
 
 
-def _with_text_of(changed: DataFrame, docs: DataFrame) -> DataFrame:
-    """``changed`` with the columns of ``docs``, its character count brought up to date."""
-    if "n_chars" in docs.columns:
-        changed = changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return changed.select(*docs.columns)
+def _apart(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text``, with all other columns in one, where no stage can touch them."""
+    return docs.select("doc_id", "text", F.struct(*(c for c in docs.columns if c != "text")).alias("input_columns"))
+
+
+def _whole(changed: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` with the text of ``changed``, and the character count of that."""
+    held = {c: F.col("input_columns")[c] for c in docs.columns} | {"text": F.col("text")}
+    if "n_chars" in held:
+        held["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return changed.select(*(value.alias(c) for c, value in held.items()))
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops texts that are too short, repetitive, or unlike trusted texts."""
-    return judge_quality(docs, trusted_texts(spark, docs, sf_dir)).where("kept").select(*docs.columns)
+    judged = judge_quality(_apart(docs), trusted_texts(spark, docs, sf_dir)).where("kept")
+    return judged.select(*(F.col("text") if c == "text" else F.col("input_columns")[c].alias(c) for c in docs.columns))
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,12 +48,12 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cuts passages of 35 or more words that occur more than once."""
-    return _with_text_of(remove_repeated_passages(docs), docs)
+    return _whole(remove_repeated_passages(_apart(docs)), docs)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replaces personal data by its kind."""
-    return _with_text_of(redact(docs), docs)
+    return _whole(redact(_apart(docs)), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
