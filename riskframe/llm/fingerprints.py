@@ -25,12 +25,14 @@ SIZE = 64
 
 
 def _toss(symbols: np.ndarray) -> np.ndarray:
-    """New labels, different from their left neighbour's where the symbols were."""
-    before = np.empty_like(symbols)
-    before[0], before[1:] = ~symbols[0], symbols[:-1]
-    lowest = (symbols ^ before) & (~(symbols ^ before) + np.uint64(1))
-    bit = np.bitwise_count(lowest - np.uint64(1))
-    return (2 * bit + ((symbols & lowest) != 0)).astype(np.uint64)
+    """New labels below 128, different from their left neighbour's as the symbols are."""
+    one = symbols.dtype.type(1)
+    apart = np.empty_like(symbols)
+    apart[0] = one
+    np.bitwise_xor(symbols[1:], symbols[:-1], out=apart[1:])
+    lowest = apart & (~apart + one)
+    bit = np.bitwise_count(lowest - one)
+    return 2 * bit + ((symbols & lowest) != 0)
 
 
 def _phrases(symbols: np.ndarray) -> np.ndarray:
