@@ -41,6 +41,8 @@ _GAZETTEER = f"^{_PREFIX}"
 _SHAPE = r"^([0-9a-f]{32,}|[0-9A-F]{32,}|(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9].*[0-9])[A-Za-z0-9_+/-]{24,})$"
 #: No labeler votes for a larger share of the strings that are no secrets.
 FALSE_VOTES = 0.02
+#: Matches gathered at a time.
+BLOCK = 256
 _SPANS = "array<struct<kind: string, start: int, end: int, value: string, before: string>>"
 
 
@@ -55,9 +57,20 @@ def _passes(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
+def _blocks(items: Column) -> Column:
+    """The array ``items`` cut to blocks. A fold copies what it has gathered at every step;
+    gathering within blocks first keeps that short in texts with very many matches."""
+    def cut(a: Column) -> Column:
+        numbers = F.sequence(F.lit(0), F.greatest(F.lit(0), F.floor((F.size(a) - 1) / BLOCK).cast("int")))
+        return F.transform(numbers, lambda i: F.slice(a, i * BLOCK + 1, F.lit(BLOCK)))
+
+    return F.transform(F.array(items), cut)[0]  # the outer lambda has ``items`` evaluated once
+
+
 def _placed(kind: str) -> Column:
     """Matches of a kind with their places, counted up over matches and the text between."""
     steps = F.zip_with(f"_{kind}", F.slice(F.split("_text", PATTERNS[kind], -1), F.lit(1), F.size(f"_{kind}")), lambda m, gap: F.struct(m.alias("m"), gap.alias("gap")))
+    none = F.array().cast(_SPANS)
 
     def add(state: Column, x: Column) -> Column:
         start = state["at"] + F.length(x["gap"])
@@ -66,9 +79,16 @@ def _placed(kind: str) -> Column:
         span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), x["m"].alias("value"), before.alias("before"))
         return F.struct(end.alias("at"), F.right(x["m"], F.lit(24)).alias("tail"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
-    empty = F.struct(F.lit(0).alias("at"), F.lit("").alias("tail"), F.array().cast(_SPANS).alias("spans"))
-    found = F.aggregate(steps, empty, add, lambda state: F.filter(state["spans"], lambda s: _passes(kind, s["value"])))
-    return F.when(F.size(f"_{kind}") > 0, found).otherwise(F.array().cast(_SPANS))
+    def add_block(state: Column, block: Column) -> Column:
+        def finish(s: Column) -> Column:
+            passed = F.filter(s["spans"], lambda x: _passes(kind, x["value"]))
+            return F.struct(s["at"].alias("at"), s["tail"].alias("tail"), F.concat(state["found"], F.array(passed)).alias("found"))
+
+        return F.aggregate(block, F.struct(state["at"].alias("at"), state["tail"].alias("tail"), none.alias("spans")), add, finish)
+
+    empty = F.struct(F.lit(0).alias("at"), F.lit("").alias("tail"), F.array().cast(f"array<{_SPANS}>").alias("found"))
+    found = F.aggregate(_blocks(steps), empty, add_block, lambda state: F.flatten(state["found"]))
+    return F.when(F.size(f"_{kind}") > 0, found).otherwise(none)
 
 
 def _votes(s: Column) -> list[Column]:
@@ -165,10 +185,21 @@ def redact(docs: DataFrame) -> DataFrame:
     found = find_personal_data(docs)
     ordered = F.sort_array(F.transform("spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
 
-    def add(state: Column, s: Column) -> Column:
-        text = F.concat(state["out"], F.substr("text", state["at"] + 1, s["start"] - state["at"]), F.lit("["), F.upper(s["kind"]), F.lit("]"))
-        return F.struct(F.greatest(state["at"], s["end"]).alias("at"), F.when(s["start"] >= state["at"], text).otherwise(state["out"]).alias("out"))
+    def add_block(state: Column, block: Column) -> Column:
+        first = state["at"]
+        # Places are looked up in the block's own part of the text, not from the text's start.
+        part = F.substr("text", first + 1, F.greatest(first, F.array_max(F.transform(block, lambda s: s["end"]))) - first)
+
+        def fold(part: Column) -> Column:
+            def add(inner: Column, s: Column) -> Column:
+                text = F.concat(inner["out"], F.substr(part, inner["at"] - first + 1, s["start"] - inner["at"]), F.lit("["), F.upper(s["kind"]), F.lit("]"))
+                return F.struct(F.greatest(inner["at"], s["end"]).alias("at"), F.when(s["start"] >= inner["at"], text).otherwise(inner["out"]).alias("out"))
+
+            return F.aggregate(block, F.struct(first.alias("at"), F.lit("").alias("out")), add)
+
+        done = F.transform(F.array(part), fold)
+        return F.transform(done, lambda d: F.struct(d["at"].alias("at"), F.concat(state["parts"], F.array(d["out"])).alias("parts")))[0]
 
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    clean = F.aggregate(ordered, start, add, lambda s: F.concat(s["out"], F.substr("text", s["at"] + 1)))
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+    clean = F.aggregate(_blocks(ordered), start, add_block, lambda s: F.concat(F.array_join(s["parts"], ""), F.substr("text", s["at"] + 1)))
     return found.withColumn("text", F.when(F.size("spans") > 0, clean).otherwise(F.col("text"))).drop("spans")
