@@ -10,6 +10,7 @@ from riskframe.operators import windows
 from riskframe.operators.aggregates import KEY
 from riskframe.operators.cleaning import clean_profiles
 from riskframe.plans import features as feat
+from riskframe.plans import snapshots
 from riskframe.plans.log_queries import typed_trades, typed_views
 from riskframe.session import run_path
 from riskframe.sources.exports import read_exported_table
@@ -51,6 +52,11 @@ def customer_feature_table(spark: SparkSession, base_dir: str, out_path: str | N
     return write_table(customer_features(spark, base_dir), path, partition_by=["cohort"])
 
 
+def feature_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every customer's features as they stood at each week's end."""
+    return snapshots.feature_snapshots(*(read(spark, base_dir) for read in (cohort_profiles, cohort_views, cohort_trades)), SPEC)
+
+
 def features_from_exports(spark: SparkSession, export_dir: str, out_path: str | None = None) -> DataFrame:
     """The customer feature table of both cohorts, built from the six delimited exports in
     ``export_dir`` (``train_profiles.csv`` and so on, each a file or a folder) and written."""

@@ -16,7 +16,7 @@ Plan shape (both cohorts at once, keyed by ``(cohort, id)``):
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.config import FeatureSpec
@@ -108,14 +108,30 @@ def timed_trades(trades: DataFrame) -> DataFrame:
     return trades.withColumn("trx_ts", event_ts("trx_tm"))
 
 
+def view_totals(spec: FeatureSpec) -> list[Column]:
+    """Page-view aggregates that add up over parts of a log."""
+    return [rows_agg("view_count"), off_hours_agg("view_ts", "view_offhours_count", spec.late, spec.early)]
+
+
+def trade_totals(spec: FeatureSpec) -> list[Column]:
+    """Transaction aggregates that add up over parts of a log."""
+    codes = (spec.debit, spec.credit)
+    return [
+        rows_agg("txn_count"),
+        *direction_count_aggs("dat_flg1_cd", *codes),
+        *band_count_aggs("dat_flg1_cd", "cny_trx_amt", *codes, spec.large, spec.small),
+        *direction_sum_aggs("dat_flg1_cd", "cny_trx_amt", *codes),
+        off_hours_agg("trx_ts", "txn_offhours_count", spec.late, spec.early),
+    ]
+
+
 def view_aggregates(views: DataFrame, spec: FeatureSpec = FeatureSpec()) -> DataFrame:
     """Per (cohort, id): raw page-view aggregates before the date anchors."""
     v = timed_views(views)
     return v.groupBy(*KEY).agg(
-        rows_agg("view_count"),
+        *view_totals(spec),
         mode_agg("page_no", "top_page"),
         *first_last_date_aggs("view_ts"),
-        off_hours_agg("view_ts", "view_offhours_count", spec.late, spec.early),
     )
 
 
@@ -125,11 +141,11 @@ def view_features(views: DataFrame, spec: FeatureSpec = FeatureSpec()) -> DataFr
     return finish_view_features(view_aggregates(views, spec), anchors)
 
 
-def finish_view_features(per: DataFrame, anchors: DataFrame) -> DataFrame:
+def finish_view_features(per: DataFrame, anchors: DataFrame, by=("cohort",), key=KEY) -> DataFrame:
     """Days against the cohort anchors and the off-hours share, from per-customer aggregates."""
-    a = attach_anchors(per, anchors)
+    a = attach_anchors(per, anchors, by)
     return a.select(
-        *KEY,
+        *key,
         "view_count",
         "top_page",
         F.datediff("anchor_last", "last_date").alias("view_recency_days"),
@@ -145,15 +161,9 @@ def trade_aggregates(trades: DataFrame, spec: FeatureSpec = FeatureSpec()) -> Da
     """Per (cohort, id): raw transaction aggregates before anchors and ratios."""
     t = timed_trades(trades)
     return t.groupBy(*KEY).agg(
-        rows_agg("txn_count"),
-        *direction_count_aggs("dat_flg1_cd", spec.debit, spec.credit),
-        *band_count_aggs(
-            "dat_flg1_cd", "cny_trx_amt", spec.debit, spec.credit, spec.large, spec.small
-        ),
-        *direction_sum_aggs("dat_flg1_cd", "cny_trx_amt", spec.debit, spec.credit),
+        *trade_totals(spec),
         mode_agg("dat_flg3_cd", "top_channel"),
         mode_agg("trx_cod1_cd", "top_category"),
-        off_hours_agg("trx_ts", "txn_offhours_count", spec.late, spec.early),
         *first_last_date_aggs("trx_ts"),
     )
 
@@ -175,12 +185,12 @@ def ratio_columns() -> list:
     ]
 
 
-def finish_trade_features(per: DataFrame, anchors: DataFrame) -> DataFrame:
+def finish_trade_features(per: DataFrame, anchors: DataFrame, by=("cohort",), key=KEY) -> DataFrame:
     """Net flow, days against the cohort anchors and the ratios, from per-customer aggregates."""
-    a = attach_anchors(per, anchors)
+    a = attach_anchors(per, anchors, by)
     net = F.col("debit_sum") + F.col("credit_sum")
     return a.select(
-        *KEY,
+        *key,
         "txn_count",
         "debit_count",
         "credit_count",
@@ -207,6 +217,16 @@ def trade_features(trades: DataFrame, spec: FeatureSpec = FeatureSpec()) -> Data
     return finish_trade_features(trade_aggregates(trades, spec), anchors)
 
 
+def kept_profiles(profiles: DataFrame, spec: FeatureSpec = FeatureSpec(), drop_implausible_training: bool = True) -> DataFrame:
+    """Typed profiles, one per customer, without ``deg_cd`` and implausible training rows."""
+    prof = clean_profiles(profiles, spec).drop("deg_cd")
+    if drop_implausible_training:
+        prof = prof.where(
+            (F.col("cohort") != F.lit("train")) | plausible("age", "job_year", spec.max_bad_gap)
+        )
+    return prof
+
+
 def customer_features(
     profiles: DataFrame,
     views: DataFrame,
@@ -220,21 +240,17 @@ def customer_features(
     Log ids without a profile are dropped by the left joins but still set the
     date anchors, which are taken over the whole log. Implausible training rows
     (age - job_year <= 14) are removed; scoring rows never are."""
-    prof = clean_profiles(profiles, spec).drop("deg_cd")
-    if drop_implausible_training:
-        prof = prof.where(
-            (F.col("cohort") != F.lit("train")) | plausible("age", "job_year", spec.max_bad_gap)
-        )
+    prof = kept_profiles(profiles, spec, drop_implausible_training)
     return join_features(prof, view_features(views, spec), trade_features(trades, spec))
 
 
-def join_features(profiles: DataFrame, views: DataFrame, trades: DataFrame) -> DataFrame:
+def join_features(profiles: DataFrame, views: DataFrame, trades: DataFrame, key=KEY) -> DataFrame:
     """Clean profiles with the features of both logs, and a flag for each log without any row."""
-    joined = profiles.join(views, list(KEY), "left").join(trades, list(KEY), "left")
+    joined = profiles.join(views, list(key), "left").join(trades, list(key), "left")
     joined = joined.withColumn("views_missing", F.col("view_count").isNull()).withColumn(
         "txns_missing", F.col("txn_count").isNull()
     )
-    return joined.select(*CUSTOMER_FEATURE_COLUMNS)
+    return joined.select(*(k for k in key if k not in KEY), *CUSTOMER_FEATURE_COLUMNS)
 
 
 def profile_view_activity(
