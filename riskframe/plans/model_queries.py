@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskframe.config import CATEGORY_COLUMNS, ModelSpec
-from riskframe.operators import encoding, windows
+from riskframe.functions.columns import event_ts
+from riskframe.operators import encoding, metrics, windows
 from riskframe.plans import explanations, modeling
+from riskframe.plans import features as feat
 from riskframe.plans.feature_queries import customer_features
 from riskframe.plans.features import CUSTOMER_FEATURE_COLUMNS
 from riskframe.session import run_path, written
 from riskframe.sources.files import read_scores, write_scores
+from riskframe.sources.tables import cohort_profiles, cohort_trades, cohort_views
 
 SPEC = ModelSpec()
 
@@ -174,6 +177,55 @@ def explain_scores(spark: SparkSession, base_dir: str, spec: ModelSpec = SPEC) -
     return explanations.explain(design, model, train, design.matrix.where(F.col("cohort") == "score"), features)
 
 
+def score_fairness(spark: SparkSession, base_dir: str, spec: ModelSpec = SPEC) -> DataFrame:
+    """Whether the model treats customer groups alike: default rate, mean held-out probability and
+    AUC of training customers by gender, marital status and age in steps of ten years. A missing
+    value is a level of its own."""
+    design = _design(spark, base_dir)
+    matrix = modeling.training_matrix(design, spec.folds)
+    scores = modeling.held_out_scores(matrix, spec, _rounds_from_cv(matrix, spec))
+    customers = design.features.where(F.col("cohort") == "train").select("id", "gdr_cd", "mrg_situ_cd", "age")
+    return group_fairness(scores.join(customers, "id"))
+
+
+def group_fairness(scored: DataFrame) -> DataFrame:
+    """The fairness report of customers with ``label``, ``probability`` and their attributes."""
+    decade = (F.floor(F.col("age") / 10) * 10).cast("string")
+    levels = {"gdr_cd": F.col("gdr_cd"), "mrg_situ_cd": F.col("mrg_situ_cd"), "age": decade}
+    members = F.inline(F.array(*(F.struct(F.lit(a).alias("attribute"), v.alias("level")) for a, v in levels.items())))
+    by = ["attribute", "level"]
+    rows = scored.select("label", "probability", members)
+    per = rows.groupBy(*by).agg(
+        F.count("*").alias("customers"), F.count_if(F.col("label") == 1).alias("defaults"), F.avg("probability").alias("mean_probability")
+    )
+    auc = metrics.roc_auc(rows, "probability", "label", by).select(F.col("attribute").alias("a"), F.col("level").alias("l"), "auc")
+    joined = per.join(auc, (F.col("attribute") == F.col("a")) & F.col("level").eqNullSafe(F.col("l")), "left")
+    return joined.select(*by, "customers", "defaults", (F.col("defaults") / F.col("customers")).alias("default_rate"), "mean_probability", "auc")
+
+
+def risk_changes(spark: SparkSession, base_dir: str, days: int = 30, spec: ModelSpec = SPEC) -> DataFrame:
+    """Scoring customers by how much their default probability rose over the last ``days`` days
+    of the logs. The earlier probability comes from a model fitted and applied on features that
+    know only the log rows up to then, with as many rounds as the current one."""
+    profiles, views, trades = (read(spark, base_dir) for read in (cohort_profiles, cohort_views, cohort_trades))
+    viewed, traded = F.to_date(event_ts("view_tm")), F.to_date(event_ts("trx_tm"))
+    latest = views.select(viewed.alias("day")).unionByName(trades.select(traded.alias("day"))).agg(F.max("day")).first()[0]
+    before = F.date_sub(F.lit(latest).cast("date"), days)
+    now = _design(spark, base_dir)
+    then = modeling.build_design(feat.customer_features(profiles, views.where(viewed <= before), trades.where(traded <= before)))
+
+    matrix = modeling.training_matrix(now, spec.folds)
+    rounds = _rounds_from_cv(matrix, spec)
+    scores = []
+    for design, train in ((then, modeling.training_matrix(then, spec.folds)), (now, matrix)):
+        model = modeling.fit(train, spec, rounds)
+        scores.append(modeling.probability(model, design.matrix.where(F.col("cohort") == "score")))
+    earlier, current = (s.withColumnRenamed("probability", f"probability_{n}") for s, n in zip(scores, ("before", "now")))
+    change = F.col("probability_now") - F.col("probability_before")
+    changes = written(earlier.join(current, "id").withColumn("change", change).withColumn("fall", F.lit(0.0) - change), "risk-changes")
+    return windows.global_positions(changes, [], ["fall", "id"]).drop("fall")
+
+
 def score_calibration(spark: SparkSession, base_dir: str, spec: ModelSpec = SPEC, groups: int = 10) -> DataFrame:
     """Default rate of training customers by decile of their held-out probability: a calibrated
     model has default rates close to the mean probabilities."""

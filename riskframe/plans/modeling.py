@@ -46,12 +46,14 @@ ROWS_PER_PARTITION = 200_000
 
 @dataclass
 class Design:
-    """Encoded matrix (``cohort, id, label, features``) and its fitted state."""
+    """Encoded matrix (``cohort, id, label, features``), its fitted state, and the feature table
+    that it was fitted on."""
 
     matrix: DataFrame
     columns: list[str]
     levels: dict[str, list[str]]
     fill: dict
+    features: DataFrame | None = None
 
     @property
     def feature_names(self) -> list[str]:
@@ -95,7 +97,7 @@ def build_design(features: DataFrame) -> Design:
     levels = shared_level_lists(features)
     columns = numeric_columns(features)
     fill = encoding.fit_imputation(features.where(F.col("cohort") == "train"), columns)
-    return Design(encode(features, columns, levels, fill), columns, levels, fill)
+    return Design(encode(features, columns, levels, fill), columns, levels, fill, features)
 
 
 def training_matrix(design: Design, k: int = 5) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskframe.config import CATEGORY_COLUMNS, FeatureSpec
 from riskframe.functions.columns import marker_to_null, strict_number
-from riskframe.operators import banding, encoding, metrics, profiling, setops, windows
+from riskframe.operators import banding, correlations, encoding, metrics, profiling, setops, windows
 from riskframe.operators.aggregates import KEY
 from riskframe.operators.cleaning import clean_profiles, plausible
 from riskframe.plans.feature_queries import customer_features
@@ -177,6 +177,12 @@ def label_correlations(spark: SparkSession, base_dir: str) -> DataFrame:
     return profiling.label_correlations(train, "flag", _numeric_features(train))
 
 
+def feature_correlations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Correlation of every pair of numeric training features, to find those that repeat others."""
+    train = written(customer_features(spark, base_dir).where(F.col("cohort") == "train"), "features")
+    return correlations.pair_correlations(train, _numeric_features(train))
+
+
 def extreme_correlations(spark: SparkSession, base_dir: str, k: int = 15) -> DataFrame:
     """The k features most positively and most negatively correlated with the label."""
     corr = label_correlations(spark, base_dir).where(F.col("correlation").isNotNull())
