@@ -5,10 +5,10 @@ alone. So words are encoded, not texts:
 
 1. The commonest words of a bounded sample are encoded once and sent to every task. They
    cover most of any text; which words they are changes the work, never the result.
-2. Every other word is moved, with its document and position, to the task that owns the word.
-   There each distinct word is encoded once, and its ids go back to their positions.
-3. Documents are put together by position. Decoding looks up each id in the table of token
-   bytes, whose size is the vocabulary's.
+2. Every other word is moved, once for each document, to the task that owns the word. There
+   each distinct word is encoded once, and its ids go back to the document.
+3. Meanwhile the document itself has become ids with gaps, which these words fill. Decoding
+   looks up each id in the table of token bytes, whose size is the vocabulary's.
 """
 
 from __future__ import annotations
@@ -19,12 +19,14 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.llm.words import packed, texts, unpacked
+from riskframe.llm.words import texts, unpacked
 
 #: Texts that are sampled for common words, and how many words are sent to every task.
 SAMPLE_TEXTS = 20_000
@@ -63,10 +65,20 @@ def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in rows}
 
 
+def _kind(ranks: dict[bytes, int]) -> np.dtype:
+    """The smallest type that holds all ids and one number more, which marks a gap."""
+    return np.dtype("<u2" if _gap(ranks) < 1 << 16 else "<u4")
+
+
+def _gap(ranks: dict[bytes, int]) -> int:
+    return max(ranks.values()) + 1
+
+
 def _encoder(ranks: dict[bytes, int]) -> Callable[[str], bytes]:
-    """Encodes one word to its ids, four bytes each."""
+    """Encodes one word to the bytes of its ids."""
     encode = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-    return lambda word: np.array(encode(word), "<i4").tobytes()
+    kind = _kind(ranks)
+    return lambda word: np.array(encode(word), kind).tobytes()
 
 
 def _common_words(docs: DataFrame, ranks: dict[bytes, int]) -> dict[str, bytes]:
@@ -91,17 +103,20 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     context = docs.sparkSession.sparkContext
     common = context.broadcast(_common_words(docs, ranks))
     table = context.broadcast(ranks)
+    kind, gap = _kind(ranks), _gap(ranks)
 
     def others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The words of each text that are not common, numbered by first appearance."""
         known = common.value
         for batch in batches:
-            found = [[(i, w) for i, w in enumerate(split(t.decode())) if w not in known] for t in texts(batch.column("text"))]
+            found = [list(dict.fromkeys(w for w in split(t.decode()) if w not in known)) for t in texts(batch.column("text"))]
             owner = pa.array(np.repeat(np.arange(len(found)), [len(f) for f in found]))
-            flat = [x for f in found for x in f]
-            columns = [batch.column("_a").take(owner), batch.column("_b").take(owner), pa.array([i for i, _ in flat], pa.int32()), pa.array([w for _, w in flat], pa.string())]
-            yield pa.RecordBatch.from_arrays(columns, ["_a", "_b", "at", "word"])
+            number = pa.array([i for f in found for i in range(len(f))], pa.int32())
+            columns = [batch.column("_a").take(owner), batch.column("_b").take(owner), number, pa.array([w for f in found for w in f], pa.string())]
+            yield pa.RecordBatch.from_arrays(columns, ["_a", "_b", "number", "word"])
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each word's number, in four bytes, followed by its ids."""
         encode_word = _encoder(table.value)
         seen: dict[str, bytes] = {}
         for batch in batches:
@@ -109,34 +124,68 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
                 seen.clear()
             distinct = batch.column("word").dictionary_encode()
             ids = [seen.get(w) or seen.setdefault(w, encode_word(w)) for w in distinct.dictionary.to_pylist()]
-            ids = pa.array(ids, pa.binary()).take(distinct.indices)
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("_a", "_b", "at")), ids], ["_a", "_b", "at", "ids"])
+            number = batch.column("number").to_numpy().astype("<u4").tobytes()
+            number = pa.Array.from_buffers(pa.binary(4), batch.num_rows, [None, pa.py_buffer(number)]).cast(pa.binary())
+            filling = pc.binary_join_element_wise(number, pa.array(ids, pa.binary()).take(distinct.indices), b"")
+            yield pa.RecordBatch.from_arrays([batch.column("_a"), batch.column("_b"), filling], ["_a", "_b", "filling"])
+
+    @F.arrow_udf("binary")
+    def with_gaps(text: pa.Array) -> pa.Array:
+        """The number of gaps, the number of the word that fills each, and the ids; compressed."""
+        known, mark, compress = common.value, np.array(gap, kind).tobytes(), zstandard.ZstdCompressor().compress
+
+        def ids_of(value: bytes) -> bytes:
+            words = split(value.decode())
+            numbers: dict[str, int] = {}
+            order = [numbers.setdefault(w, len(numbers)) for w in words if w not in known]
+            return np.array([len(order), *order], "<u4").tobytes() + b"".join([known.get(w, mark) for w in words])
+
+        return pa.array([compress(ids_of(t)) for t in texts(text)], pa.binary())
 
     @F.arrow_udf("array<int>")
-    def together(text: pa.Array, rest: pa.Array) -> pa.Array:
-        known, ends, parts = common.value, [0], []
-        for value, found in zip(unpacked(text), rest):
-            other = dict(zip(found.values.field(0).to_pylist(), found.values.field(1).to_pylist())) if found.is_valid else {}
-            ids = b"".join([known.get(w) or other[i] for i, w in enumerate(split(value.decode()))])
+    def filled(column: pa.Array, fillings: pa.Array) -> pa.Array:
+        ends, parts = [0], []
+        for value, found in zip(unpacked(column), fillings):
+            gaps = int.from_bytes(value[:4], "little")
+            ids = np.frombuffer(value[4 * gaps + 4 :], kind)
+            if gaps:
+                words = {x[:4]: x[4:] for x in found.values.to_pylist()}
+                words = [words[value[i : i + 4]] for i in range(4, 4 * gaps + 4, 4)]
+                sizes = np.ones(len(ids), np.int64)
+                sizes[ids == gap] = [len(w) // kind.itemsize for w in words]
+                ids = np.repeat(ids, sizes)
+                ids[ids == gap] = np.frombuffer(b"".join(words), kind)
             parts.append(ids)
-            ends.append(ends[-1] + len(ids) // 4)
-        flat = pa.Array.from_buffers(pa.int32(), ends[-1], [None, pa.py_buffer(b"".join(parts))])
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat)
-
-    keys = {"_a": F.xxhash64("doc_id"), "_b": F.xxhash64("text")}
-    moved = docs.select(F.col("text"), *(k.alias(n) for n, k in keys.items())).mapInArrow(others, "_a long, _b long, at int, word string")
-    moved = moved.repartition("word").mapInArrow(encoded, "_a long, _b long, at int, ids binary")
-    rest = moved.groupBy("_a", "_b").agg(F.collect_list(F.struct("at", "ids")).alias("_rest"))
-    joined = docs.withColumns({**keys, "_packed": packed("text")}).drop("text").join(rest, ["_a", "_b"], "left")
-    return joined.withColumn("ids", together("_packed", "_rest")).drop("_a", "_b", "_rest", "_packed")
+            ends.append(ends[-1] + len(ids))
+        flat = np.concatenate([np.empty(0, np.int32), *parts]).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))
+
+    # A row is known by its id, which shuffles compress well, and a hash of its text.
+    whole = docs.schema["doc_id"].dataType.simpleString() in ("tinyint", "smallint", "int", "bigint")
+    own = F.col("doc_id").cast("long") if whole else F.xxhash64("doc_id")
+    keys = {"_a": F.coalesce(own, F.xxhash64(F.lit(1), "text")), "_b": F.xxhash64("text")}
+    moved = docs.select("text", *(k.alias(n) for n, k in keys.items())).mapInArrow(others, "_a long, _b long, number int, word string")
+    moved = moved.repartition("word").mapInArrow(encoded, "_a long, _b long, filling binary")
+    fillings = moved.groupBy("_a", "_b").agg(F.collect_set("filling").alias("_fillings"))
+    joined = docs.withColumns({**keys, "_gaps": with_gaps("text")}).drop("text").join(fillings, ["_a", "_b"], "left")
+    # Spark computes a deterministic column anew for each Python function that reads it.
+    ids = filled.asNondeterministic()("_gaps", "_fillings")
+    return joined.withColumn("ids", ids).drop("_a", "_b", "_gaps", "_fillings")
 
 
 def decode(ids: str, ranks: dict[bytes, int]) -> Column:
-    """The bytes that a column of token ids stands for; null for null."""
-    tokens = {rank: token for token, rank in ranks.items()}
+    """The bytes that a column of token ids stands for; null for null. An id must lie within the
+    range of ``ranks``."""
+    names = {rank: token for token, rank in ranks.items()}
+    tokens = pa.array([names.get(i, b"") for i in range(_gap(ranks))], pa.large_binary())
 
     @F.arrow_udf("binary")
     def joined(column: pa.Array) -> pa.Array:
-        return pa.array([b"".join(map(tokens.__getitem__, x.values.to_pylist())) if x.is_valid else None for x in column], pa.binary())
+        flat = tokens.take(column.flatten())
+        _, starts, content = flat.buffers()
+        starts = np.frombuffer(starts, np.int64, len(flat) + 1) if len(flat) else np.zeros(1, np.int64)
+        ends = np.append(0, np.cumsum(pc.fill_null(pc.list_value_length(column), 0).to_numpy()))
+        whole = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(column), [None, pa.py_buffer(starts[ends].tobytes()), content])
+        return pc.if_else(column.is_valid(), whole, None).cast(pa.binary())
 
     return joined(ids)
