@@ -30,6 +30,8 @@ from riskframe.session import ensure_checkpoint_dir, run_path, written
 TRUSTED_ROWS = 20_000
 #: Labelled texts that the toxicity model is fitted on, by label.
 TOXICITY_ROWS = {1: 4_000, 0: 8_000}
+#: Partitions of these texts. Each sends its share of sample windows to the driver.
+TOXICITY_PARTS = 16
 
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -74,7 +76,10 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     labels = table(spark, sf_dir, "labels").where(~held_out & F.col("toxic").isNotNull()).select(F.col("doc_id").alias("_of"), "toxic")
     drawn = [labels.where(F.col("toxic") == t).orderBy(F.xxhash64("_of"), "_of").limit(n) for t, n in TOXICITY_ROWS.items()]
     ids = drawn[0].unionByName(drawn[1])
-    model = train_toxicity(docs.join(F.broadcast(ids), F.col("doc_id") == F.col("_of")).select("text", "toxic").checkpoint())
+    texts = docs.join(F.broadcast(ids), F.col("doc_id") == F.col("_of")).select("text", "toxic")
+    counts = {r.toxic: r["count"] for r in labels.groupBy("toxic").count().collect()}
+    share = lambda t: min(1.0, TOXICITY_ROWS[t] / counts.get(t, 1))
+    model = train_toxicity(texts.repartition(TOXICITY_PARTS).checkpoint(), (share(0), share(1)))
     scored = docs.select("doc_id", held_out.alias("held_out"), toxicity(model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
 

@@ -52,7 +52,7 @@ class ToxicityModel:
 
 def _gains(text: bytes, ordinary, toxic) -> list[float]:
     """What describes a text's windows by the bytes that the toxic dictionary saves."""
-    words = text.lower().split()
+    words = text.decode().lower().encode().split()
     windows = (b" ".join([b"", *words[i : i + WINDOW], b""]) for i in range(0, len(words), WINDOW))
     gain = np.array([len(ordinary(w)) - len(toxic(w)) for w in windows] or [0.0], float)
     some = np.maximum(gain, 0)
@@ -105,7 +105,7 @@ def _ordinary_words(labelled: DataFrame) -> bytes:
     windows = F.transform(starts, lambda i: F.array_join(F.slice("words", i, F.lit(WINDOW)), " "))
     windows = labelled.where("toxic = 0").select(words.alias("words")).select(F.explode(windows).alias("w"))
     rows = windows.orderBy(F.xxhash64("w"), "w").limit(ORDINARY_WINDOWS).collect()
-    samples = [f" {r.w} ".encode()[:4096] for r in rows]
+    samples = [f" {r.w} ".encode() for r in rows]
     try:
         return zstandard.train_dictionary(ORDINARY_BYTES, samples, level=LEVEL).as_bytes()
     except zstandard.ZstdError:  # too few samples to choose from: they are the dictionary
@@ -126,15 +126,19 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, ...]:
     return tuple(map(float, w))
 
 
-def train_toxicity(labelled: DataFrame) -> ToxicityModel:
+def train_toxicity(labelled: DataFrame, drawn: tuple[float, float] = (1.0, 1.0)) -> ToxicityModel:
     """A model from ``labelled(text, toxic)``, toxic being 0 or 1; rows without a text or label
     are left out. The caller bounds the number of rows: one row of five figures for each
-    comes to the driver. Without both labels every score is 0.5 or the labels' only value."""
+    comes to the driver. Without both labels every score is 0.5 or the labels' only value.
+
+    ``drawn`` tells which share of all texts labelled 0, and of those labelled 1, these rows are.
+    Scores then fit the texts they were drawn from, where toxic ones are rarer or commoner."""
     labelled = labelled.select(F.col("toxic").cast("int").alias("toxic"), "text").where("text is not null and toxic is not null")
     model = ToxicityModel(_ordinary_words(labelled), _typical_words(labelled), ())
     rows = labelled.select(_features(model)("text").alias("f"), "toxic").collect()
     x, y = np.array([r.f for r in rows]).reshape(len(rows), 5), np.array([r.toxic for r in rows], float)
-    return ToxicityModel(model.ordinary, model.toxic, _logistic(x, y))
+    start, *weights = _logistic(x, y)
+    return ToxicityModel(model.ordinary, model.toxic, (start + float(np.log(drawn[0] / drawn[1])), *weights))
 
 
 def toxicity(model: ToxicityModel, text: str = "text") -> Column:

@@ -24,7 +24,7 @@ from riskframe.llm.personal_data import find_personal_data, redact
 from riskframe.llm.quality import judge_quality, text_statistics
 from riskframe.llm.queries import pages_in
 from riskframe.llm.sparse_suffixes import repeated_passages
-from riskframe.llm.toxicity import toxicity, train_toxicity
+from riskframe.llm.toxicity import ToxicityModel, toxicity, train_toxicity
 
 SCHEMA = "doc_id long, text string, component string, ranges int, n_words int"
 
@@ -203,6 +203,21 @@ def test_toxicity_separates_held_out_texts(spark):
     assert empty[0].s == empty[1].s and 0 <= empty[0].s <= 1
 
 
+def test_toxicity_ignores_case_in_every_alphabet(spark):
+    # A made-up word stands for a toxic one.
+    model = ToxicityModel(b" ordinary words ", " грумфекс ".encode(), (-3.0, 1.0, 0.0, 0.0, 0.0, 0.0))
+    texts = [("грумфекс",), ("ГРУМФЕКС",), ("тлорьбиз",)]
+    lower, upper, other = (r.s for r in spark.createDataFrame(texts, "text string").select(toxicity(model).alias("s")).collect())
+    assert lower == upper > other
+
+
+def test_toxicity_allows_for_how_the_labelled_texts_were_drawn(spark):
+    data = [(" ".join(invented(i % 7, 20) + ["zorblat"] * (i % 3 == 0)), int(i % 3 == 0)) for i in range(60)]
+    df = spark.createDataFrame(data, "text string, toxic int")
+    even, rare = train_toxicity(df), train_toxicity(df, (0.1, 1.0))
+    assert rare.weights[0] == pytest.approx(even.weights[0] + np.log(0.1)) and rare.weights[1:] == even.weights[1:]
+
+
 def test_typical_words_are_judged_by_themselves(spark):
     # Made-up texts: one typical word shares its first letters with a common one, one is short.
     data = [(" ".join([*invented(i, 5), "worth"] + ["worthless", "git"] * (i % 4 == 0)), int(i % 4 == 0)) for i in range(200)]
