@@ -7,8 +7,10 @@ alone. So words are encoded, not texts:
    cover most of any text; which words they are changes the work, never the result.
 2. Every other word is moved, once for each document, to the task that owns the word. There
    each distinct word is encoded once, and its ids go back to the document.
-3. Meanwhile the document itself has become ids with gaps, which these words fill. Decoding
-   looks up each id in the table of token bytes, whose size is the vocabulary's.
+3. Meanwhile the document itself has become numbers of common words, with gaps for the others
+   to fill. Commoner words have smaller numbers, which makes these compress better than the
+   text or its ids. Decoding looks up each id in the table of token bytes, whose size is the
+   vocabulary's.
 """
 
 from __future__ import annotations
@@ -28,7 +30,8 @@ from pyspark.sql import functions as F
 
 from riskframe.llm.words import texts, unpacked
 
-#: Texts that are sampled for common words, and how many words are sent to every task.
+#: Texts that are sampled for common words, and how many words are sent to every task (their
+#: numbers take three bytes).
 SAMPLE_TEXTS = 20_000
 COMMON_WORDS = 300_000
 
@@ -66,12 +69,8 @@ def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
 
 
 def _kind(ranks: dict[bytes, int]) -> np.dtype:
-    """The smallest type that holds all ids and one number more, which marks a gap."""
-    return np.dtype("<u2" if _gap(ranks) < 1 << 16 else "<u4")
-
-
-def _gap(ranks: dict[bytes, int]) -> int:
-    return max(ranks.values()) + 1
+    """The smaller of two types that holds all ids."""
+    return np.dtype("<u2" if max(ranks.values()) < 1 << 16 else "<u4")
 
 
 def _encoder(ranks: dict[bytes, int]) -> Callable[[str], bytes]:
@@ -82,6 +81,7 @@ def _encoder(ranks: dict[bytes, int]) -> Callable[[str], bytes]:
 
 
 def _common_words(docs: DataFrame, ranks: dict[bytes, int]) -> dict[str, bytes]:
+    """Common words, the commonest first, with their ids."""
     share = min(1.0, SAMPLE_TEXTS / max(1, docs.count()))
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,9 +101,11 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     A null or empty text has no ids. Repeated rows and rows without an id are encoded like any
     other. An existing ``ids`` is replaced."""
     context = docs.sparkSession.sparkContext
-    common = context.broadcast(_common_words(docs, ranks))
+    words = _common_words(docs, ranks)
+    common = context.broadcast({word: i for i, word in enumerate(words, 1)})
+    common_ids = context.broadcast([b"", *words.values()])
     table = context.broadcast(ranks)
-    kind, gap = _kind(ranks), _gap(ranks)
+    kind = _kind(ranks)
 
     def others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The words of each text that are not common, numbered by first appearance."""
@@ -131,33 +133,30 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
     @F.arrow_udf("binary")
     def with_gaps(text: pa.Array) -> pa.Array:
-        """The number of gaps, the number of the word that fills each, and the ids; compressed."""
-        known, mark, compress = common.value, np.array(gap, kind).tobytes(), zstandard.ZstdCompressor().compress
+        """The number of gaps, which of the other words fills each, and the numbers of all common
+        words, 0 for a gap: first their lowest bytes, then the next, then the highest."""
+        known, compress = common.value, zstandard.ZstdCompressor().compress
 
-        def ids_of(value: bytes) -> bytes:
-            words = split(value.decode())
-            numbers: dict[str, int] = {}
-            order = [numbers.setdefault(w, len(numbers)) for w in words if w not in known]
-            return np.array([len(order), *order], "<u4").tobytes() + b"".join([known.get(w, mark) for w in words])
+        def numbered(words: list[str]) -> bytes:
+            others: dict[str, int] = {}
+            order = [others.setdefault(w, len(others)) for w in words if w not in known]
+            numbers = np.array([known.get(w, 0) for w in words], "<u4").view(np.uint8).reshape(-1, 4)
+            return np.array([len(order), *order], "<u4").tobytes() + numbers[:, :3].T.tobytes()
 
-        return pa.array([compress(ids_of(t)) for t in texts(text)], pa.binary())
+        return pa.array([compress(numbered(split(t.decode()))) for t in texts(text)], pa.binary())
 
     @F.arrow_udf("array<int>")
     def filled(column: pa.Array, fillings: pa.Array) -> pa.Array:
-        ends, parts = [0], []
+        known, ends, parts = common_ids.value, [0], []
         for value, found in zip(unpacked(column), fillings):
-            gaps = int.from_bytes(value[:4], "little")
-            ids = np.frombuffer(value[4 * gaps + 4 :], kind)
-            if gaps:
-                words = {x[:4]: x[4:] for x in found.values.to_pylist()}
-                words = [words[value[i : i + 4]] for i in range(4, 4 * gaps + 4, 4)]
-                sizes = np.ones(len(ids), np.int64)
-                sizes[ids == gap] = [len(w) // kind.itemsize for w in words]
-                ids = np.repeat(ids, sizes)
-                ids[ids == gap] = np.frombuffer(b"".join(words), kind)
-            parts.append(ids)
-            ends.append(ends[-1] + len(ids))
-        flat = np.concatenate([np.empty(0, np.int32), *parts]).astype(np.int32)
+            start = 4 * int.from_bytes(value[:4], "little") + 4
+            others = {x[:4]: x[4:] for x in found.values.to_pylist()} if start > 4 else {}
+            gaps = (others[value[i : i + 4]] for i in range(4, start, 4))
+            low, middle, high = np.frombuffer(value[start:], np.uint8).reshape(3, -1).astype(np.int32)
+            numbers = low + (middle << 8) + (high << 16)
+            parts.append(b"".join([known[i] or next(gaps) for i in numbers.tolist()]))
+            ends.append(ends[-1] + len(parts[-1]) // kind.itemsize)
+        flat = np.frombuffer(b"".join(parts), kind).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))
 
     # A row is known by its id, which shuffles compress well, and a hash of its text.
@@ -177,7 +176,7 @@ def decode(ids: str, ranks: dict[bytes, int]) -> Column:
     """The bytes that a column of token ids stands for; null for null. An id must lie within the
     range of ``ranks``."""
     names = {rank: token for token, rank in ranks.items()}
-    tokens = pa.array([names.get(i, b"") for i in range(_gap(ranks))], pa.large_binary())
+    tokens = pa.array([names.get(i, b"") for i in range(max(names) + 1)], pa.large_binary())
 
     @F.arrow_udf("binary")
     def joined(column: pa.Array) -> pa.Array:
