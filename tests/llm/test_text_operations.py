@@ -273,3 +273,14 @@ def test_byte_bpe_equals_the_plain_tokenizer(spark, docs, nothing):
         assert out[r.doc_id].ids == plain.encode_ordinary(r.text or "")
         assert bytes(out[r.doc_id].back).decode() == (r.text or "")
     assert byte_bpe.encode(nothing, ranks).count() == 0
+
+
+def test_byte_bpe_keeps_texts_without_an_id_or_with_a_shared_one_apart(spark):
+    ranks = byte_bpe.read_ranks(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    plain = tiktoken.Encoding("plain", pat_str=byte_bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
+    # Words that occur once are no common words, so these texts are mostly gaps.
+    texts = [" ".join([*invented(i, 30), "again", "again"]) for i in range(20, 26)]
+    data = [(None if i < 3 else 7, t) for i, t in enumerate(texts)] + [(7, texts[5])]
+    ids = byte_bpe.encode(spark.createDataFrame(data, "doc_id long, text string"), ranks).collect()
+    expected = [(str(i), plain.encode_ordinary(t)) for i, t in data]
+    assert sorted((str(r.doc_id), r.ids) for r in ids) == sorted(expected)
