@@ -165,3 +165,9 @@ def test_bayesian_search_runs_all_trials(spark, sf_tiny, instant_folds):
     steps = [trials[k : k + 5] for k in range(5, 30, 5)]
     assert not any(near(a, b) for step in steps for i, a in enumerate(step) for b in step[:i])
     assert all(0.01 <= t.eta <= 0.1 and 2 <= t.max_depth <= 8 and 0.5 <= t.subsample <= 1 for t in trials)
+
+
+def test_early_stopping_fits_few_rounds_more_than_it_needs(spark, sf_small):
+    spec = replace(ModelSpec(), patience=3, max_depth=2)
+    row = mq.early_stopping_round(spark, sf_small, spec).first()
+    assert 0 <= row.rounds_fitted - row.best_round <= 3 + 12
