@@ -29,8 +29,11 @@ def bad_rows(table: DataFrame, problems: dict[str, Column], known: DataFrame) ->
 
     A problem is a condition on the row and on ``known``, which has one row per ``id``; a null
     condition is no problem. Copies of a row beyond the first are also 'repeated'. Equal rows are
-    counted before the join, so a row with very many copies moves as one."""
-    distinct = table.groupBy(*table.columns).agg(F.count("*").alias("__copies")).join(known, "id", "left")
+    counted before the join, so a row with very many copies is joined as one."""
+    # Rows move before they are counted. Hardly any are equal, so counting them where they are read
+    # would hold nearly all rows of a file's split in memory, and save nothing.
+    parts = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    distinct = table.repartition(parts, *table.columns).groupBy(*table.columns).agg(F.count("*").alias("__copies")).join(known, "id", "left")
     names = F.array_compact(F.array(*(F.when(holds, name) for name, holds in problems.items())))
     found = distinct.select(*table.columns, "__copies", names.alias("problems"))
     found = found.where((F.size("problems") > 0) | (F.col("__copies") > 1))

@@ -38,6 +38,14 @@ def test_every_copy_of_a_bad_row_is_listed_once(spark):
                       ("c", ("unknown",)): 1, (None, ("unknown",)): 1}
 
 
+def test_no_task_counts_the_rows_of_a_whole_split(spark):
+    table = spark.range(100).selectExpr("string(id) as id", "int(id) as v")
+    known = spark.createDataFrame([("a", True)], "id string, __known boolean")
+    plan = bad_rows(table, {"negative": F.col("v") < 0}, known)._jdf.queryExecution().executedPlan().toString().splitlines()
+    (counted,) = (i for i, line in enumerate(plan) if "partial_count" in line)
+    assert "Exchange hashpartitioning" in plan[counted + 1]
+
+
 def test_pair_correlations_equal_a_plain_version(spark):
     rng = random.Random(5)
     rows = []
