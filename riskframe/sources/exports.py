@@ -16,65 +16,70 @@ UTF-8, so records are found before the text is decoded.
 
 from __future__ import annotations
 
+import itertools
 import os
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Stands for a quoted empty text while records are parsed, to tell it from an empty field.
 _EMPTY = "\x00"
-
-
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[bytes, tuple[int, int]]]]:
-    for batch in batches:
-        line, file, block = (column.to_pylist() for column in batch.columns)
-        yield list(zip(line, zip(file, block)))
-
-
-def _describe_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    splits: dict[tuple, tuple[bool, bool]] = {}
-    for rows in _rows(batches):
-        for line, split in rows:
-            odd, ends = splits.get(split, (False, False))
-            odd ^= line.count(b'"') % 2 == 1
-            splits[split] = odd, ends or odd
-    columns = list(zip(*(key + value for key, value in splits.items()))) or [[]] * 4
-    kinds = (pa.int64(), pa.int64(), pa.bool_(), pa.bool_())
-    yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["file", "block", "odd", "ends"])
+_PARTS = ["record", "file", "begun", "block"]
 
 
 def _join_lines(begun: dict[tuple[int, int], int]):
     """A task that turns lines into records. ``begun`` has, for splits that start within a record,
-    the split in which it begins. Parts of such records carry that split's place."""
+    the split in which it begins. Parts of such records carry that split's place.
+
+    A line that is a record by itself is passed on as it is. Only lines of longer records are
+    looked at one by one."""
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split, lines, quoted, owner, header = None, [], False, None, False
-        found: list[tuple] = []
 
         def part() -> tuple:
             return b"\n".join(lines), split[0], split[1] if owner is None else owner, split[1]
 
-        for rows in _rows(batches):
-            for line, now in rows:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            line = batch.column(0)
+            file, block, odd = (column.to_numpy(zero_copy_only=False) for column in batch.columns[1:])
+            alone = np.zeros(len(odd), dtype=bool)
+            found: list[tuple] = []
+            first = np.flatnonzero((file[1:] != file[:-1]) | (block[1:] != block[:-1])) + 1
+            for start, end in itertools.pairwise([0, *first.tolist(), len(odd)]):
+                now = int(file[start]), int(block[start])
                 if now != split:
                     if lines:
                         found.append(part())
                     split, lines, owner, header = now, [], begun.get(now), now[1] == 0
                     quoted = owner is not None
-                lines.append(line)
-                quoted ^= line.count(b'"') % 2 == 1
-                if quoted:
-                    continue
-                if owner is not None:
-                    found.append(part())
-                elif not header and lines != [b""]:
-                    found.append((b"\n".join(lines), None, None, None))
-                lines, owner, header = [], None, False
+                goes_on = (np.cumsum(odd[start:end]) + quoted) % 2 == 1
+                last = np.flatnonzero(~goes_on) + start  # last lines of records
+                after = np.concatenate([[start], last + 1])
+                alone[last] = after[:-1] == last
+                if len(last) and (quoted or owner is not None or header):
+                    alone[last[0]] = False
+                for k in np.flatnonzero(~alone[last]).tolist():
+                    lines += line[after[k] : after[k + 1]].to_pylist()
+                    if owner is not None:
+                        found.append(part())
+                    elif not header:
+                        found.append((b"\n".join(lines), None, None, None))
+                    lines, owner, header = [], None, False
+                lines += line[after[-1] : end].to_pylist()
+                quoted = bool(goes_on[-1])
+            records = line.filter(pa.array(alone))
+            records = records.filter(pc.greater(pc.binary_length(records), 0)).cast(pa.binary())
+            nothing = pa.nulls(len(records), pa.int64())
+            yield pa.RecordBatch.from_arrays([records, nothing, nothing, nothing], _PARTS)
             yield _batch(found)
-            found = []
         if lines:
             yield _batch([part()])
 
@@ -84,7 +89,7 @@ def _join_lines(begun: dict[tuple[int, int], int]):
 def _batch(rows: list[tuple]) -> pa.RecordBatch:
     columns = list(zip(*rows)) or [[]] * 4
     kinds = (pa.binary(), pa.int64(), pa.int64(), pa.int64())
-    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["record", "file", "begun", "block"])
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], _PARTS)
 
 
 def _decoded(records: DataFrame, encoding: str) -> DataFrame:
@@ -109,8 +114,10 @@ def read_export(spark: SparkSession, path: str, schema: T.StructType, encoding:
     one is an empty text. Outer spaces stay. A value that its column's type can't hold is null, as
     are missing fields; characters that the charset doesn't have become the replacement sign."""
     lines = spark.read.option("lineSep", "\n").text(path)
-    lines = lines.select(F.col("value").cast("binary").alias("line"), F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"))
-    splits = lines.mapInArrow(_describe_splits, "file long, block long, odd boolean, ends boolean")
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"'), F.lit("")))
+    place = F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block")
+    lines = lines.select(F.col("value").cast("binary").alias("line"), *place, (quotes % 2 == 1).alias("odd"))
+    splits = lines.groupBy("file", "block").agg((F.count_if("odd") % 2 == 1).alias("odd"), F.bool_or("odd").alias("ends"))
     before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     inside = F.coalesce(F.sum(F.col("odd").cast("int")).over(before), F.lit(0)) % 2 == 1
     splits = splits.withColumn("inside", inside)
@@ -118,11 +125,16 @@ def read_export(spark: SparkSession, path: str, schema: T.StructType, encoding:
     splits = splits.withColumn("begun", F.last(F.when(opens, F.col("block")), ignorenulls=True).over(before))
     begun = {(r.file, r.block): r.begun for r in splits.where("inside").collect()}  # one row at most for each split
 
-    records = lines.mapInArrow(_join_lines(begun), "record binary, file long, begun long, block long")
-    whole = records.where("file is null").select("record")
-    parts = records.where("file is not null").groupBy("file", "begun").agg(F.sort_array(F.collect_list(F.struct("block", "record"))).alias("parts"))
-    joined = F.reduce(F.slice("parts", 2, F.size("parts")), F.get("parts", F.lit(0))["record"], lambda text, p: F.concat(text, F.lit(b"\n"), p["record"]))
-    texts = _decoded(whole.unionByName(parts.select(joined.alias("record"))), encoding)
+    part_schema = "record binary, file long, begun long, block long"
+    records = lines.mapInArrow(_join_lines(begun), part_schema).where("file is null").select("record")
+    if begun:  # only the splits that share a record are read again for it
+        shared = spark.createDataFrame(sorted({*begun, *((file, first) for (file, _), first in begun.items())}), "file long, block long")
+        ends = lines.join(F.broadcast(shared), ["file", "block"], "left_semi").select("line", "file", "block", "odd")
+        parts = ends.mapInArrow(_join_lines(begun), part_schema).where("file is not null")
+        parts = parts.groupBy("file", "begun").agg(F.sort_array(F.collect_list(F.struct("block", "record"))).alias("parts"))
+        joined = F.reduce(F.slice("parts", 2, F.size("parts")), F.get("parts", F.lit(0))["record"], lambda text, p: F.concat(text, F.lit(b"\n"), p["record"]))
+        records = records.unionByName(parts.select(joined.alias("record")))
+    texts = _decoded(records, encoding)
 
     options = {"multiLine": "true", "escape": '"', "emptyValue": _EMPTY, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
     declared = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)

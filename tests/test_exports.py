@@ -53,3 +53,10 @@ def test_empty_fields_types_and_bad_values(spark, tmp_path):
     assert blank == 1
     (tmp_path / "x.csv").write_bytes(b"")
     assert read_export(spark, str(tmp_path), schema).count() == 0
+
+
+def test_lines_are_joined_to_records_once(spark, tmp_path):
+    (tmp_path / "x.csv").write_text('id,a,b\n1,"two\nlines",x\n\n2,y,z\n')
+    found = read_export(spark, str(tmp_path), TEXTS)
+    assert sorted(map(tuple, found.collect())) == [("1", "two\nlines", "x"), ("2", "y", "z")]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
