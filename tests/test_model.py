@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -19,6 +20,7 @@ from riskframe.operators.metrics import gini, roc_auc
 from riskframe.plans import model_queries as mq
 from riskframe.plans import modeling
 from riskframe.plans import profile_queries as pq
+from riskframe.plans.boosting import Boosting
 from riskframe.plans.feature_queries import customer_features
 
 SMALL = replace(ModelSpec(), rounds=8, max_depth=3)
@@ -171,3 +173,23 @@ def test_early_stopping_fits_few_rounds_more_than_it_needs(spark, sf_small):
     spec = replace(ModelSpec(), patience=3, max_depth=2)
     row = mq.early_stopping_round(spark, sf_small, spec).first()
     assert 0 <= row.rounds_fitted - row.best_round <= 3 + 12
+
+
+def test_final_model_fits_no_round_twice(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(900, 4))
+    label = (x[:, 0] + x[:, 1] ** 2 + rng.normal(size=900) > 1).astype(float)
+    rows = [("train", f"c{i:03}", float(label[i]), Vectors.dense(x[i])) for i in range(900)]
+    design = modeling.Design(spark.createDataFrame(rows, ["cohort", "id", "label", "features"]), list("abcd"), {}, {})
+    spec = replace(ModelSpec(), eta=0.3, rounds=40, patience=4, max_depth=3, folds=3)
+    matrix = modeling.training_matrix(design, spec.folds)
+    fits = modeling.fit_with_early_stopping(matrix, spec, [0, 1, 2])
+    rounds = round(np.mean([f.best_round for f in fits]))
+    (final,) = modeling.fit_folds(matrix, spec, [None], rounds)
+
+    grown, grow = [], Boosting.grow
+    monkeypatch.setattr(Boosting, "grow", lambda self, active: grown.append(active) or grow(self, active))
+    scores = lambda df: {r.id: r.probability for r in df.collect()}
+    train, model = mq.final_model(design, spec)
+    assert len(grown) <= sum(f.rounds_fitted for f in fits) and len(grown) < max(f.rounds_fitted for f in fits) + rounds
+    assert model.getNumTrees == rounds and scores(modeling.probability(model, train)) == scores(modeling.probability(final, matrix))
