@@ -175,7 +175,7 @@ def test_early_stopping_fits_few_rounds_more_than_it_needs(spark, sf_small):
     assert 0 <= row.rounds_fitted - row.best_round <= 3 + 12
 
 
-def test_final_model_fits_no_round_twice(spark, monkeypatch):
+def test_final_and_held_out_models_fit_no_round_twice(spark, monkeypatch):
     rng = np.random.default_rng(5)
     x = rng.normal(size=(900, 4))
     label = (x[:, 0] + x[:, 1] ** 2 + rng.normal(size=900) > 1).astype(float)
@@ -185,7 +185,7 @@ def test_final_model_fits_no_round_twice(spark, monkeypatch):
     matrix = modeling.training_matrix(design, spec.folds)
     fits = modeling.fit_with_early_stopping(matrix, spec, [0, 1, 2])
     rounds = round(np.mean([f.best_round for f in fits]))
-    (final,) = modeling.fit_folds(matrix, spec, [None], rounds)
+    *held_out, final = modeling.fit_folds(matrix, spec, [0, 1, 2, None], rounds)
 
     grown, grow = [], Boosting.grow
     monkeypatch.setattr(Boosting, "grow", lambda self, active: grown.append(active) or grow(self, active))
@@ -193,3 +193,9 @@ def test_final_model_fits_no_round_twice(spark, monkeypatch):
     train, model = mq.final_model(design, spec)
     assert len(grown) <= sum(f.rounds_fitted for f in fits) and len(grown) < max(f.rounds_fitted for f in fits) + rounds
     assert model.getNumTrees == rounds and scores(modeling.probability(model, train)) == scores(modeling.probability(final, matrix))
+    grown.clear()
+    found = scores(modeling.held_out_scores(matrix, spec))
+    assert len(grown) < max(f.rounds_fitted for f in fits) + rounds
+    for k, fitted in enumerate(held_out):
+        expected = scores(modeling.probability(fitted, matrix.where(F.col("fold") == k)))
+        assert expected and expected.items() <= found.items()
