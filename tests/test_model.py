@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from riskframe.config import ModelSpec
 from riskframe.operators.metrics import gini, roc_auc
+from riskframe.plans import boosting, modeling
 from riskframe.plans import model_queries as mq
-from riskframe.plans import modeling
 from riskframe.plans import profile_queries as pq
 from riskframe.plans.boosting import Boosting
 from riskframe.plans.feature_queries import customer_features
@@ -187,10 +187,13 @@ def test_final_and_held_out_models_fit_no_round_twice(spark, monkeypatch):
     rounds = round(np.mean([f.best_round for f in fits]))
     *held_out, final = modeling.fit_folds(matrix, spec, [0, 1, 2, None], rounds)
 
+    # With a Spark job for each level, every round starts here and can be counted.
+    monkeypatch.setattr(boosting, "_fit_at_once", lambda rows: False)
     grown, grow = [], Boosting.grow
     monkeypatch.setattr(Boosting, "grow", lambda self, active: grown.append(active) or grow(self, active))
     scores = lambda df: {r.id: r.probability for r in df.collect()}
     train, model = mq.final_model(design, spec)
+    assert grown
     assert len(grown) <= sum(f.rounds_fitted for f in fits) and len(grown) < max(f.rounds_fitted for f in fits) + rounds
     assert model.getNumTrees == rounds and scores(modeling.probability(model, train)) == scores(modeling.probability(final, matrix))
     grown.clear()
@@ -199,3 +202,31 @@ def test_final_and_held_out_models_fit_no_round_twice(spark, monkeypatch):
     for k, fitted in enumerate(held_out):
         expected = scores(modeling.probability(fitted, matrix.where(F.col("fold") == k)))
         assert expected and expected.items() <= found.items()
+
+
+@pytest.mark.parametrize("shares_a_folder", [True, False])
+def test_all_rounds_take_a_few_spark_jobs(spark, monkeypatch, tmp_path, shares_a_folder):
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(600, 5))
+    label = (x[:, 0] * x[:, 1] + rng.normal(size=600) > 0).astype(float)
+    table = spark.createDataFrame([(f"c{i:03}", float(label[i]), i % 3, Vectors.dense(x[i])) for i in range(600)], ["id", "label", "fold", "features"])
+    matrix = table.repartition(3, "id").sortWithinPartitions("id").checkpoint()
+    spec = replace(ModelSpec(), eta=0.3, max_depth=3, subsample=0.7, folds=3)
+    if not shares_a_folder:
+        monkeypatch.setattr(boosting, "shared_dir", lambda spark: str(tmp_path / "only in a remote store"))
+    spark.sparkContext.setJobGroup("rounds", "trees of one fit")
+    fitted = Boosting(matrix, spec, [0, None])
+    fitted.up_to([0, 1], 12)
+    fitted.up_to([1], 20)
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("rounds"))
+    spark.sparkContext.setJobGroup("other", "")
+    assert jobs < 12 if shares_a_folder else jobs > 20
+
+    monkeypatch.setattr(boosting, "_fit_at_once", lambda rows: False)
+    expected = Boosting(matrix, spec, [0, None])
+    expected.up_to([0, 1], 12)
+    expected.up_to([1], 20)
+    assert [fitted.rounds(m) for m in (0, 1)] == [12, 20] and fitted.curves == expected.curves
+    for m in (0, 1):
+        for got, right in zip(fitted.trees[m], expected.trees[m], strict=True):
+            assert all(np.array_equal(a, b) for a, b in zip(vars(got).values(), vars(right).values(), strict=True))
